@@ -48,8 +48,8 @@ def utc_parts(ts: Column) -> dict[str, Column]:
 
 
 def millis_between(later: Column, earlier: Column) -> Column:
-    """later - earlier in whole milliseconds."""
-    return F.unix_millis(later) - F.unix_millis(earlier)
+    """later - earlier in whole milliseconds, rounded down."""
+    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000)).cast("bigint")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

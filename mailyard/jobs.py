@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailyard.operators import conform as C
+from mailyard.operators import dedup
 from mailyard.operators import journey as J
 from mailyard.operators import requests as R
-from mailyard.plans import funnel
+from mailyard.plans import engagement, envelope, funnel, quality, reputation, volume
 from mailyard.sources import tables
 
 
@@ -84,3 +85,199 @@ def funnel_rates_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-region message counts and delivery, open and click rates."""
     journeys = J.message_journey(conformed_events(spark, tables_dir))
     return funnel.funnel_rates_by_region(tables.send_requests(spark, tables_dir), journeys)
+
+
+# Envelope, payload and lineage views.
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload time, type, subclass and recipients of every conformed event."""
+    return envelope.payload_fields(tables.mail_events(spark, tables_dir))
+
+
+def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket, object key and row count of every input file."""
+    return envelope.file_lineage(tables.mail_events(spark, tables_dir))
+
+
+def envelope_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message envelope of every landed row as flat columns."""
+    return envelope.envelope_fields(tables.mail_events(spark, tables_dir))
+
+
+def event_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message tags, one row per message, tag name and value."""
+    return envelope.event_tags(tables.mail_events(spark, tables_dir))
+
+
+def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective time of every conformed event and where it came from."""
+    return envelope.event_time_parse(tables.mail_events(spark, tables_dir))
+
+
+def affected_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per recipient named by a bounce or complaint."""
+    return envelope.affected_recipients(conformed_events(spark, tables_dir))
+
+
+# Data quality.
+
+def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct event: its earliest-landed copy and the number of copies."""
+    return dedup.dedup_report(tables.mail_events(spark, tables_dir))
+
+
+def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated rows and re-delivered events per event class."""
+    return dedup.duplicate_report(tables.mail_events(spark, tables_dir))
+
+
+def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each rule of the raw event schema."""
+    return quality.validation_report(tables.mail_events(spark, tables_dir))
+
+
+def unknown_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event types the conform step does not know, per class folder."""
+    return quality.unknown_event_types(tables.mail_events(spark, tables_dir))
+
+
+def payload_slot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose payload is not in the slot their type names."""
+    return quality.payload_slot_mismatch(tables.mail_events(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that landed more than an hour after they happened."""
+    return quality.late_arrivals(tables.mail_events(spark, tables_dir))
+
+
+def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed events whose payload time text cannot be read."""
+    return quality.unparseable_times(tables.mail_events(spark, tables_dir))
+
+
+def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages requested more than once."""
+    return quality.duplicate_requests(tables.send_requests(spark, tables_dir))
+
+
+def null_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events without a message id, per class folder and event type."""
+    return quality.null_message_ids(tables.mail_events(spark, tables_dir))
+
+
+# Reputation.
+
+def classify_bounces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounce events per account, bounce type and subtype."""
+    return reputation.classify(conformed_events(spark, tables_dir), "bounce")
+
+
+def classify_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint events per account, complaint subtype and feedback type."""
+    return reputation.classify(conformed_events(spark, tables_dir), "complaint")
+
+
+def account_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bounce and complaint rates per sending account."""
+    return reputation.account_daily_rates(tables.mail_events(spark, tables_dir))
+
+
+def suppression_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that must not be mailed again."""
+    return reputation.suppression_list(conformed_events(spark, tables_dir))
+
+
+def delivery_latency_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 95th percentile send-to-delivery time per account."""
+    return reputation.delivery_latency_by_account(tables.mail_events(spark, tables_dir))
+
+
+def approx_delivery_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50/95/99th percentile send-to-delivery time per account."""
+    return reputation.approx_delivery_latency_quantiles(tables.mail_events(spark, tables_dir))
+
+
+def request_to_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request-to-first-delivery time per region."""
+    return reputation.request_to_delivery_latency(tables.send_requests(spark, tables_dir),
+                                                  conformed_events(spark, tables_dir))
+
+
+def anomalous_bounce_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an account's bounces spike far above its normal level."""
+    return reputation.anomalous_bounce_hours(tables.mail_events(spark, tables_dir))
+
+
+# Engagement.
+
+def recipient_domain_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery, bounce and open outcomes per recipient domain."""
+    return engagement.recipient_domain_stats(J.message_journey(conformed_events(spark, tables_dir)))
+
+
+def campaign_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel per campaign tag."""
+    return engagement.campaign_funnel(tables.mail_events(spark, tables_dir))
+
+
+def top_clicked_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most clicked links of each campaign."""
+    return engagement.top_clicked_links(tables.mail_events(spark, tables_dir))
+
+
+def message_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's current status."""
+    return engagement.message_status_latest(conformed_events(spark, tables_dir))
+
+
+def time_to_first_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from first delivery to first open per message."""
+    return engagement.time_to_first_open(conformed_events(spark, tables_dir))
+
+
+def recipient_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement per recipient address."""
+    return engagement.recipient_engagement(J.message_journey(conformed_events(spark, tables_dir)))
+
+
+def funnel_by_send_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens and clicks by the UTC hour a message was sent."""
+    return engagement.funnel_by_send_hour(conformed_events(spark, tables_dir))
+
+
+def weekly_cohort_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients still opening, per first-delivery week cohort and week offset."""
+    return engagement.weekly_cohort_engagement(conformed_events(spark, tables_dir))
+
+
+def message_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's events in time order with the previous event and the gap to it."""
+    return engagement.message_timeline(conformed_events(spark, tables_dir, carry=("source_uri", "line_no")))
+
+
+def soft_bounce_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients with repeated soft bounces in a row."""
+    return engagement.soft_bounce_streaks(tables.mail_events(spark, tables_dir))
+
+
+# Volume.
+
+def send_volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event counts by account and class with subtotals."""
+    return volume.send_volume_rollup(conformed_events(spark, tables_dir))
+
+
+def class_mix_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One column per event class for each sending account."""
+    return volume.class_mix_pivot(conformed_events(spark, tables_dir))
+
+
+def top_recipients_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty addresses with the most deliveries."""
+    return volume.top_recipients_by_events(tables.mail_events(spark, tables_dir))
+
+
+def approx_distinct_recipients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct recipients per account and day."""
+    return volume.approx_distinct_recipients_daily(conformed_events(spark, tables_dir))

@@ -4,7 +4,8 @@ Each `<name>.sql` file is one query over views named after the stored tables
 (mail_events, mail_event_lines, send_requests). Shared row sets are written once
 as `_<name>.sql` fragments and placed in front of a query as WITH clauses by
 `reference_sql`, in the order a query lists them in its first-line comment
-`-- uses: a, b`.
+`-- uses: a, b`. A fragment reads its input table through the placeholder
+`{source}` (mail_events unless a use is written `name[table]`).
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ def _read(name: str) -> str:
         return fh.read().strip().rstrip(";")
 
 
+def _fragment(use: str) -> str:
+    name, _, source = use.partition("[")
+    source = source.rstrip("]") or "mail_events"
+    return f"{name} AS (\n{_read('_' + name).replace('{source}', source)}\n)"
+
+
 def names() -> list[str]:
     """Queries that have reference SQL."""
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and not f.startswith("_"))
@@ -33,7 +40,7 @@ def reference_sql(name: str) -> str:
         uses = [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
     if not uses:
         return body
-    ctes = ",\n".join(f"{u} AS (\n{_read('_' + u)}\n)" for u in uses)
+    ctes = ",\n".join(_fragment(u) for u in uses)
     rest = "\n".join(body.splitlines()[1:]).lstrip()
     if rest[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{rest[5:]}"

@@ -5,4 +5,4 @@ SELECT *,
     WHEN 'send' THEN send WHEN 'delivery' THEN delivery WHEN 'open' THEN "open"
     WHEN 'click' THEN click WHEN 'bounce' THEN bounce WHEN 'complaint' THEN complaint
     WHEN 'reject' THEN reject END AS payload
-FROM mail_events
+FROM {source}
