@@ -23,12 +23,15 @@ def has_key(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
 
 
-def slot_of_class(event_class: Column) -> Column:
-    """The payload text in the slot named by `event_class` (NULL for unknown classes)."""
+def slot_of_class(event_class: Column, prefix: str = "") -> Column:
+    """The payload text in the slot named by `event_class` (NULL for unknown classes).
+
+    prefix: path of the struct holding the slots, for example "raw.".
+    """
     expr = None
     for c in EVENT_CLASSES:
-        expr = (F.when(event_class == c, F.col(c)) if expr is None
-                else expr.when(event_class == c, F.col(c)))
+        slot = F.col(f"{prefix}{c}")
+        expr = F.when(event_class == c, slot) if expr is None else expr.when(event_class == c, slot)
     return expr
 
 

@@ -5,14 +5,21 @@ leave execution to the caller's action.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailyard import etl, session
+from mailyard.functions import times
 from mailyard.operators import conform as C
 from mailyard.operators import dedup
 from mailyard.operators import journey as J
 from mailyard.operators import requests as R
 from mailyard.plans import engagement, envelope, funnel, quality, reputation, volume
-from mailyard.sources import tables
+from mailyard.sinks import files
+from mailyard.sinks import tables as sink_tables
+from mailyard.sources import lines, tables
 
 
 def conformed_events(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
@@ -281,3 +288,66 @@ def top_recipients_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_recipients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct recipients per account and day."""
     return volume.approx_distinct_recipients_daily(conformed_events(spark, tables_dir))
+
+
+# Sinks and batch ETL over the landed-events table. Outputs go to a fresh folder
+# below the session's shared folder unless a location is given.
+
+def sink_json_roundtrip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Conformed events written as partitioned JSON and read back with the conformed schema."""
+    output = output or session.fresh_dir(spark, "conformed-json")
+    files.write_conformed(conformed_events(spark, tables_dir), output)
+    return files.read_conformed(spark, output)
+
+
+def etl_all_classes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """All classes conformed in one scan and written to one folder per class and hour."""
+    output = output or session.fresh_dir(spark, "conformed-all-classes")
+    etl.conform_and_write(tables.mail_events(spark, tables_dir), output)
+    return files.read_conformed(spark, output)
+
+
+def processed_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rows written per class and rows left out per class folder, observed during the write."""
+    output = output or session.fresh_dir(spark, "conformed-counted")
+    result = etl.conform_and_write(tables.mail_events(spark, tables_dir), output)
+    return etl.counts_table(spark, result)
+
+
+def process_one_class(spark: SparkSession, tables_dir: str, event_class: str = "bounce") -> DataFrame:
+    """The events of one class folder, each payload taken from that class's slot."""
+    raw = etl.class_folder_rows(tables.mail_events(spark, tables_dir), event_class)
+    return C.conform(raw, slot=event_class)
+
+
+def daily_partition_rewrite(spark: SparkSession, tables_dir: str, day: str = "2024-03-10",
+                            output: str | None = None) -> DataFrame:
+    """One UTC day of conformed events written as the partition event_day=day, twice; the
+    second run replaces the first and leaves other days untouched."""
+    output = output or session.fresh_dir(spark, "conformed-daily")
+    conformed = conformed_events(spark, tables_dir)
+    day_rows = conformed.where(times.utc_date(C.effective_time()) == F.to_date(F.lit(day)))
+    for _ in range(2):
+        sink_tables.replace_partition(day_rows, output, "event_day", day)
+    return spark.read.parquet(output).where(F.col("event_day") == F.to_date(F.lit(day)))
+
+
+def save_requests_if_absent(spark: SparkSession, tables_dir: str, table: str | None = None,
+                            path: str | None = None) -> DataFrame:
+    """The message-grain stand-in requests stored once; a second run leaves the table as it is."""
+    table = table or f"ses_requests_{uuid.uuid4().hex[:12]}"
+    path = path or session.fresh_dir(spark, table)
+    requests = R.derive_requests(conformed_events(spark, tables_dir), "message")
+    for _ in range(2):
+        sink_tables.save_if_absent(requests, table, path)
+    return spark.table(table)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that cannot be conformed, with the reason."""
+    return lines.quarantine_lines(tables.mail_event_lines(spark, tables_dir))
+
+
+def unexpected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level fields the raw event schema does not know, per file."""
+    return lines.unexpected_fields(tables.mail_event_lines(spark, tables_dir))
