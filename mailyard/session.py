@@ -1,8 +1,9 @@
-"""Shared storage of a session: the folder the cluster names in spark.checkpoint.dir.
+"""Shared storage of a session.
 
-Lineage cuts (`DataFrame.checkpoint`) and run-scoped outputs of jobs that were given
-no location of their own go below it. The setting is read from the session, never
-set here: a cluster names a shared folder, and tests set their own.
+Lineage cuts (`DataFrame.checkpoint`) go below the folder the cluster names in
+spark.checkpoint.dir; the setting is read from the session, never set here (a
+cluster names a shared folder, tests set their own). Jobs that write tables and
+were given no location of their own write below the session's warehouse folder.
 """
 
 from __future__ import annotations
@@ -26,5 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder below the warehouse folder for the output of one run of one job."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/mailyard_runs/{purpose}-{uuid.uuid4().hex[:12]}"

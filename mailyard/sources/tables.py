@@ -20,7 +20,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a stored Parquet table."""
+    """Read a stored Parquet table; columns and nested fields a query does not use are
+    pruned from the scan by the optimizer."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
