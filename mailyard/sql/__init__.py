@@ -33,7 +33,12 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full reference SQL of query `name`, with its shared row sets in front."""
-    body = _read(name)
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """Put the shared row sets named in the body's `-- uses:` line in front of it."""
+    body = body.strip().rstrip(";")
     first = body.splitlines()[0] if body else ""
     uses = []
     if first.startswith("-- uses:"):
