@@ -16,7 +16,7 @@ from mailyard.operators import conform as C
 from mailyard.operators import dedup
 from mailyard.operators import journey as J
 from mailyard.operators import requests as R
-from mailyard.plans import engagement, envelope, funnel, quality, reputation, volume
+from mailyard.plans import engagement, envelope, funnel, models, quality, reputation, sampling, threads, volume
 from mailyard.sinks import files
 from mailyard.sinks import tables as sink_tables
 from mailyard.sources import lines, tables
@@ -351,3 +351,25 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unexpected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields the raw event schema does not know, per file."""
     return lines.unexpected_fields(tables.mail_event_lines(spark, tables_dir))
+
+
+# Threads, samples and models.
+
+def message_thread_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages grouped into conversation threads by reply headers."""
+    return threads.message_thread_components(tables.mail_events(spark, tables_dir))
+
+
+def sampled_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 1% stratified random sample of conformed events per class."""
+    return sampling.sampled_event_audit(tables.mail_events(spark, tables_dir))
+
+
+def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open probability of held-out delivered messages, from a model trained on the rest."""
+    return models.open_propensity_model(tables.mail_events(spark, tables_dir))
+
+
+def complaint_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint probability of held-out delivered messages, from a model trained on the rest."""
+    return models.complaint_risk_model(tables.mail_events(spark, tables_dir))
