@@ -60,14 +60,12 @@ def region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_funnel_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel per region of the message-grain stand-in requests."""
-    conformed = conformed_events(spark, tables_dir)
-    return funnel.region_funnel(R.derive_requests(conformed, "message"), J.message_journey(conformed))
+    return funnel.derived_region_funnel(conformed_events(spark, tables_dir))
 
 
 def region_funnel_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel per region of the event-grain stand-in requests (one request per event)."""
-    conformed = conformed_events(spark, tables_dir)
-    return funnel.region_funnel(R.derive_requests(conformed, "event"), J.message_journey(conformed))
+    return funnel.per_event_region_funnel(conformed_events(spark, tables_dir))
 
 
 def opened_not_clicked(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,26 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("events"),
                  (F.sum("n") - F.sum("positions")).alias("exact_repeats"),
                  F.count_if(F.col("files") > 1).alias("redelivered")))
+
+
+def distinct_conformed(raw: DataFrame, columns: list[str], *, where: Column | None = None,
+                       extra: dict[str, Column] | None = None) -> DataFrame:
+    """`columns` of the conformed events, one row per distinct event (its earliest-landed
+    copy).
+
+    Only those columns pass through the deduplicating aggregation, and `where` (a
+    condition on conformed columns, equal on all copies of an event) is applied before
+    it. `extra` adds columns computed from the raw row, available to `columns`.
+    """
+    from mailyard.operators.conform import conform
+
+    keyed = with_identity(raw)
+    extra = extra or {}
+    if extra:
+        keyed = keyed.withColumns(extra)
+    conformed = conform(keyed, carry=("event_key", *LINEAGE, *extra))
+    if where is not None:
+        conformed = conformed.where(where)
+    first = F.min(F.struct(_first_landed().alias("__o"), *[F.col(c) for c in columns]))
+    return (conformed.groupBy("event_key").agg(first.alias("r"))
+            .select(*[F.col("r")[c].alias(c) for c in columns]))

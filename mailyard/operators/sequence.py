@@ -2,10 +2,12 @@
 
 A window partitioned by the key alone sends all rows of a key to one task. Here
 rows are split by (key, bucket), where the bucket is a coarse, order-preserving
-prefix of the sort order (for example the minute of the event time). Per-bucket
-counts and last rows are small; a running sum over a key's buckets gives each
-bucket's starting position and the row before it. The final window runs per
-(key, bucket), so no task holds more than one bucket of one key.
+prefix of the sort order (for example the minute of the event time). The rows are
+shuffled once by (key, bucket); per-bucket counts and last rows are aggregated
+from that same shuffle, a running sum over each key's few buckets gives every
+bucket's starting position and the row before it, and the final window runs per
+(key, bucket). No task holds more than one bucket of one key, and the input is
+computed once.
 """
 
 from __future__ import annotations
@@ -26,28 +28,26 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     """
     # The key travels as one struct so that NULL key values join to themselves.
     k = ["__k"]
-    d = df.withColumn("__k", F.struct(*key)).withColumn("__b", bucket)
+    d = (df.withColumn("__k", F.struct(*key)).withColumn("__b", bucket)
+         .repartition("__k", "__b"))
     sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), sort_key)
     sums = [F.sum(c).alias(f"__s_{c}") for c in running]
     per_bucket = d.groupBy(*k, "__b").agg(F.count(F.lit(1)).alias("__n"), last.alias("__last"), *sums)
     wb = Window.partitionBy(*k).orderBy("__b")
-    offsets = (per_bucket
-               .withColumn("__start", F.coalesce(
-                   F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("__before", F.lag("__last").over(wb)))
-    for c in running:
-        offsets = offsets.withColumn(f"__o_{c}", F.coalesce(
-            F.sum(f"__s_{c}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = offsets.select(*k, "__b", "__start", "__before", *[f"__o_{c}" for c in running])
+    before = Window.unboundedPreceding, -1
+    offsets = per_bucket.select(
+        *k, "__b",
+        F.coalesce(F.sum("__n").over(wb.rowsBetween(*before)), F.lit(0)).alias("__start"),
+        F.lag("__last").over(wb).alias("__before"),
+        *[F.coalesce(F.sum(f"__s_{c}").over(wb.rowsBetween(*before)), F.lit(0)).alias(f"__o_{c}")
+          for c in running])
     joined = d.join(offsets, [*k, "__b"], "inner")
     wr = Window.partitionBy(*k, "__b").orderBy(*order)
-    rn = F.row_number().over(wr)
-    out = joined.withColumn("__rn", rn).withColumn("seq", (F.col("__start") + F.col("__rn")).cast("int"))
-    for c in carry:
-        out = out.withColumn(f"prev_{c}", F.when(F.col("__rn") == 1, F.col("__before")[c])
-                             .otherwise(F.lag(c).over(wr)))
-    for c in running:
-        out = out.withColumn(f"run_{c}", F.col(f"__o_{c}") + F.sum(c).over(
-            wr.rowsBetween(Window.unboundedPreceding, 0)))
-    return out.drop("__k", "__b", "__start", "__before", "__rn", *[f"__o_{c}" for c in running])
+    out = joined.withColumn("__rn", F.row_number().over(wr))
+    cols = [(F.col("__start") + F.col("__rn")).cast("int").alias("seq")]
+    cols += [F.when(F.col("__rn") == 1, F.col("__before")[c]).otherwise(F.lag(c).over(wr)).alias(f"prev_{c}")
+             for c in carry]
+    cols += [(F.col(f"__o_{c}") + F.sum(c).over(wr.rowsBetween(Window.unboundedPreceding, 0))).alias(f"run_{c}")
+             for c in running]
+    return out.select(*df.columns, *cols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailyard.functions import addresses, times
 from mailyard.functions import payload as P
 from mailyard.operators.conform import conform, effective_time
-from mailyard.operators.dedup import distinct_events
+from mailyard.operators.dedup import distinct_conformed
 from mailyard.operators.journey import message_journey
 from mailyard.operators.sequence import sequence_within
 from mailyard.schema import JOURNEY_COUNTS
@@ -59,8 +59,8 @@ def campaign_funnel(raw: DataFrame) -> DataFrame:
 
 def top_clicked_links(raw: DataFrame, top: int = 5) -> DataFrame:
     """The `top` most clicked links of each campaign, over distinct click events."""
-    events = distinct_events(raw).withColumn("campaign", campaign_tag(F.col("mail.tags")))
-    c = conform(events, carry=("campaign",)).where(F.col("event_class") == "click")
+    c = distinct_conformed(raw, ["campaign", "event_data"], where=F.col("event_class") == "click",
+                           extra={"campaign": campaign_tag(F.col("mail.tags"))})
     link = P.payload_map(F.col("event_data"))["link"]
     clicks = (c.select("campaign", F.substring_index(link, "?", 1).alias("link"))
               .where(F.col("link").isNotNull())
@@ -158,7 +158,8 @@ def message_timeline(conformed: DataFrame) -> DataFrame:
 def soft_bounce_streaks(raw: DataFrame) -> DataFrame:
     """Recipients with two or more transient bounces in a row and no other delivery or bounce
     between them: the longest run and the time it ended."""
-    c = conform(distinct_events(raw), carry=("source_uri", "line_no"))
+    c = distinct_conformed(raw, ["completion_time", "event_class", "source_uri", "line_no", "event_data"],
+                           where=F.col("event_class").isin("delivery", "bounce"))
     m = P.payload_map(F.col("event_data"))
     delivered_to = F.transform(P.string_array(m["recipients"]), addresses.normalize)
     bounced_to = F.transform(P.recipient_elements(m["bouncedRecipients"]),

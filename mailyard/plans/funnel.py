@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.operators.conform import effective_time
+from mailyard.operators.journey import CLASS_OF_COUNT, message_journey
+from mailyard.operators.requests import DEFAULT_REGION, DRAWN_REGIONS, region_of
 
 # Sums of the region funnel, in their order.
 FUNNEL_COUNTS = ("rejected", "sent", "bounced", "delivered", "complained", "opened", "clicked")
@@ -85,3 +87,36 @@ def funnel_rates_by_region(requests: DataFrame, journeys: DataFrame) -> DataFram
         rate("delivered", "messages").alias("delivery_rate"),
         rate("opened", "delivered").alias("open_rate"),
         rate("clicked", "opened").alias("click_rate"))
+
+
+def derived_region_funnel(conformed: DataFrame) -> DataFrame:
+    """The region funnel of the message-grain stand-in requests, without a join.
+
+    Each message with an id has exactly one stand-in request, whose region is drawn
+    from the id, and one journey; so the funnel is the journeys summed per drawn region.
+    """
+    journeys = message_journey(conformed.where(F.col("message_id").isNotNull()))
+    return (journeys.withColumn("region", region_of(F.col("message_id")))
+            .groupBy("region").agg(*[F.sum(c).alias(c) for c in FUNNEL_COUNTS]))
+
+
+def per_event_region_funnel(conformed: DataFrame) -> DataFrame:
+    """The region funnel of the event-grain stand-in requests (one per event), without a join.
+
+    One aggregation per message counts its events by class and its requests by drawn
+    region; a message's counts then enter each region once per request there. Requests
+    without a message id match no journey: their regions appear with NULL sums unless
+    other requests fill them.
+    """
+    key = F.concat_ws(":", "message_id", "event_class", "event_time")
+    counts = [F.count_if(F.col("event_class") == CLASS_OF_COUNT[n]).alias(n) for n in FUNNEL_COUNTS]
+    regions = (*DRAWN_REGIONS, DEFAULT_REGION)
+    per_message = (conformed.select("message_id", "event_class", region_of(key).alias("region"))
+                   .groupBy("message_id")
+                   .agg(*counts, *[F.count_if(F.col("region") == r).alias(f"n_{r}") for r in regions]))
+    requests = F.explode(F.array(*[F.struct(F.lit(r).alias("region"), F.col(f"n_{r}").alias("n"))
+                                   for r in regions])).alias("q")
+    rows = per_message.select("message_id", *FUNNEL_COUNTS, requests).where(F.col("q.n") > 0)
+    matched = F.col("message_id").isNotNull()
+    return rows.groupBy(F.col("q.region").alias("region")).agg(
+        *[F.sum(F.when(matched, F.col("q.n") * F.col(c))).alias(c) for c in FUNNEL_COUNTS])

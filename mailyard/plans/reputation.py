@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailyard.functions import addresses, times
 from mailyard.functions import payload as P
 from mailyard.operators.conform import conform, effective_time
-from mailyard.operators.dedup import distinct_events
+from mailyard.operators.dedup import distinct_conformed
 from mailyard.operators.percentiles import nearest_rank
 
 
@@ -40,7 +40,7 @@ def classify(conformed: DataFrame, event_class: str) -> DataFrame:
 
 def account_daily_rates(raw: DataFrame) -> DataFrame:
     """Per sending account and UTC day of distinct events: deliveries, bounces, complaints, rates."""
-    c = conform(distinct_events(raw))
+    c = distinct_conformed(raw, ["account", "event_class", "completion_time", "timestamp"])
     t = effective_time()
     daily = (c.where(t.isNotNull())
              .groupBy("account", times.utc_date(t).alias("day"))
@@ -78,10 +78,10 @@ def suppression_list(conformed: DataFrame) -> DataFrame:
 
 
 def _delivery_latency(raw: DataFrame) -> DataFrame:
-    c = conform(distinct_events(raw))
+    c = distinct_conformed(raw, ["account", "completion_time", "timestamp"],
+                           where=F.col("event_class") == "delivery")
     send = times.instant(F.col("timestamp"))
-    return (c.where((F.col("event_class") == "delivery") & F.col("completion_time").isNotNull()
-                    & send.isNotNull())
+    return (c.where(F.col("completion_time").isNotNull() & send.isNotNull())
             .select("account", times.millis_between(F.col("completion_time"), send).alias("latency_ms")))
 
 
@@ -126,9 +126,10 @@ def request_to_delivery_latency(requests: DataFrame, conformed: DataFrame) -> Da
 def anomalous_bounce_hours(raw: DataFrame, min_bounces: int = 5, min_z: float = 3.0) -> DataFrame:
     """Hours in which an account's bounces are at least `min_z` standard deviations above
     its mean hourly count, over every hour from its first to its last bounce hour."""
-    c = conform(distinct_events(raw))
+    c = distinct_conformed(raw, ["account", "completion_time", "timestamp"],
+                           where=F.col("event_class") == "bounce")
     t = effective_time()
-    hourly = (c.where((F.col("event_class") == "bounce") & F.col("account").isNotNull() & t.isNotNull())
+    hourly = (c.where(F.col("account").isNotNull() & t.isNotNull())
               .groupBy("account", times.utc_hour_start(t).alias("hour"))
               .agg(F.count(F.lit(1)).alias("bounces")))
     span = hourly.groupBy("account").agg(

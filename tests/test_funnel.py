@@ -73,3 +73,13 @@ def test_funnel_laws(spark, sf001):
     assert sum(derived) == conformed.where(F.col("message_id").isNotNull()).count()
     rollup = jobs.send_volume_rollup(spark, sf001).groupBy("level").agg(F.sum("events").alias("e")).collect()
     assert {r.e for r in rollup} == {total}
+
+
+def test_derived_funnels_equal_the_joins(spark, sf001):
+    from mailyard.plans import funnel
+    conformed = jobs.conformed_events(spark, sf001)
+    journeys = message_journey(conformed)
+    for grain, direct in (("message", funnel.derived_region_funnel), ("event", funnel.per_event_region_funnel)):
+        joined = funnel.region_funnel(derive_requests(conformed, grain), journeys)
+        assert sorted(map(tuple, direct(conformed).collect()), key=str) == sorted(
+            map(tuple, joined.collect()), key=str)
