@@ -12,9 +12,12 @@ def md5_prefix_int(text: Column) -> Column:
 
 
 def row_digest(*cols: Column) -> Column:
-    """SHA-256 digest of a row's values; equal rows (NULL equal to NULL) give equal digests.
+    """A 128-bit digest of a row's values; equal rows (NULL equal to NULL) give equal digests.
 
-    The values are serialized as JSON with a fixed field order, which is injective for
-    a fixed schema, and the digest stands in for the full row as a grouping key.
+    Two 64-bit xxHash chains over the values, started from different seeds, hash
+    nested arrays and structs without serializing them. The pair stands in for the
+    full row as a grouping key: among 10^12 distinct rows the chance that any two
+    share a digest is about 10^-15.
     """
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    return F.struct(F.xxhash64(F.lit(0x5EED0001), *cols).alias("h1"),
+                    F.xxhash64(F.lit(0x5EED0002), *cols).alias("h2"))

@@ -27,8 +27,8 @@ def with_payload(raw: DataFrame, slot: str | None = None) -> DataFrame:
     if slot is not None and slot not in EVENT_CLASSES:
         raise ValueError(f"unknown event class {slot!r}")
     event_class = F.lower(F.col("eventType"))
-    payload = F.col(slot) if slot else P.slot_of_class(F.col(_CLASS))
-    return raw.withColumn(_CLASS, event_class).withColumn(_PAYLOAD, payload)
+    payload = F.col(slot) if slot else P.slot_of_class(event_class)
+    return raw.select("*", event_class.alias(_CLASS), payload.alias(_PAYLOAD))
 
 
 def conform(
@@ -57,7 +57,7 @@ def conform(
         has_payload = F.when(has_payload, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("event without payload in "),
                                    F.coalesce(F.col("source_uri"), F.lit("?")))))
-    df = df.where(has_payload).withColumn(_PARSED, P.payload_map(F.col(_PAYLOAD)))
+    df = df.where(has_payload).select("*", P.payload_map(F.col(_PAYLOAD)).alias(_PARSED))
     fields = P.event_fields(F.col(_PARSED))
     src = F.col("source_uri")
     cols = [
