@@ -51,18 +51,17 @@ def conform(
     """
     if on_bad_record not in ("skip", "fail"):
         raise ValueError("on_bad_record must be 'skip' or 'fail'")
-    df = with_payload(raw, slot)
-    has_payload = F.col(_PAYLOAD).isNotNull()
-    if on_bad_record == "fail":
-        has_payload = F.when(has_payload, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("event without payload in "),
-                                   F.coalesce(F.col("source_uri"), F.lit("?")))))
-    df = df.where(has_payload).select("*", P.payload_map(F.col(_PAYLOAD)).alias(_PARSED))
-    fields = P.event_fields(F.col(_PARSED))
-    src = F.col("source_uri")
-    cols = [
-        F.col(_CLASS).alias("event_class"),
-        (etl_time if etl_time is not None else F.current_timestamp()).alias("etl_time"),
+    if slot is not None and slot not in EVENT_CLASSES:
+        raise ValueError(f"unknown event class {slot!r}")
+    event_class = F.lower(F.col("eventType"))
+    payload = F.col(slot) if slot else P.slot_of_class(event_class)
+    # Envelope fields become flat columns in the first projection, so the scan reads
+    # only these nested fields whatever the later steps use.
+    extra = [F.col(c) for c in carry]
+    if include_tags:
+        extra.append(tags_map(raw).alias("tags"))
+    base = raw.select(
+        event_class.alias("event_class"),
         F.col("mail.timestamp").alias("timestamp"),
         F.col("mail.source").alias("source"),
         F.col("mail.sendingAccountId").alias("account"),
@@ -71,6 +70,21 @@ def conform(
         F.col("mail.commonHeaders.to").alias("to"),
         F.col("mail.commonHeaders.messageId").alias("messageId"),
         F.col("mail.commonHeaders.subject").alias("subject"),
+        payload.alias(_PAYLOAD),
+        F.col("source_uri").alias("__source_uri"),
+        *extra)
+    has_payload = F.col(_PAYLOAD).isNotNull()
+    if on_bad_record == "fail":
+        has_payload = F.when(has_payload, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("event without payload in "),
+                                   F.coalesce(F.col("__source_uri"), F.lit("?")))))
+    parsed = base.where(has_payload).select("*", P.payload_map(F.col(_PAYLOAD)).alias(_PARSED))
+    fields = P.event_fields(F.col(_PARSED))
+    src = F.col("__source_uri")
+    cols = [
+        F.col("event_class"),
+        (etl_time if etl_time is not None else F.current_timestamp()).alias("etl_time"),
+        "timestamp", "source", "account", "message_id", "from", "to", "messageId", "subject",
         fields["event_time"].alias("event_time"),
         fields["event_type"].alias("event_type"),
         fields["event_subclass"].alias("event_subclass"),
@@ -80,10 +94,8 @@ def conform(
         uri.object_key(src).alias("filename"),
         times.instant(fields["event_time"]).alias("completion_time"),
     ]
-    extra = [F.col(c) for c in carry]
-    if include_tags:
-        extra.append(tags_map(df).alias("tags"))
-    out = df.select(*cols, *extra)
+    tail = [F.col(c) for c in carry] + ([F.col("tags")] if include_tags else [])
+    out = parsed.select(*cols, *tail)
     assert tuple(out.columns[: len(CONFORMED_COLUMNS)]) == CONFORMED_COLUMNS
     return out
 

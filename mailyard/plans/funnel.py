@@ -45,8 +45,12 @@ def opened_not_clicked(requests: DataFrame, journeys: DataFrame) -> DataFrame:
 
 
 def unmatched_requests(requests: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Requests whose message_id appears in no conformed event (NULL ids never match)."""
-    ids = conformed.select("message_id").where(F.col("message_id").isNotNull())
+    """Requests whose message_id appears in no conformed event (NULL ids never match).
+
+    The event ids are made distinct before the anti join, so a message holding a large
+    share of all events is one row on the join's right side, not a hot partition.
+    """
+    ids = conformed.select("message_id").where(F.col("message_id").isNotNull()).distinct()
     return (requests.join(ids, "message_id", "left_anti")
             .select("request_id", "message_id", "request_time", "region"))
 

@@ -18,24 +18,18 @@ def _rate(num, den):
     return F.when(den > 0, num / den)
 
 
-def _recipient_count(conformed: DataFrame) -> DataFrame:
-    return conformed.select(
-        "account", "event_type", "event_subclass",
-        F.explode_outer(F.transform(P.recipient_elements(F.col("event_recipients")),
-                                    lambda r: F.lower(r["emailAddress"]))).alias("addr"))
-
-
 def classify(conformed: DataFrame, event_class: str) -> DataFrame:
-    """Events of one class per account, type and subclass, with distinct affected addresses."""
-    rows = conformed.where(F.col("event_class") == event_class)
-    # Complaint feedback types differ only in case between senders; they meet lower-cased.
-    events = rows.groupBy("account", "event_type", "event_subclass").agg(F.count(F.lit(1)).alias("events"))
-    recips = (_recipient_count(rows).groupBy("account", "event_type", "event_subclass")
-              .agg(F.count_distinct("addr").alias("recipients")))
-    keys = ["account", "event_type", "event_subclass"]
-    cond = [events[k].eqNullSafe(recips[k]) for k in keys]
-    return events.join(recips, cond, "left").select(
-        *[events[k] for k in keys], events["events"], F.coalesce(recips["recipients"], F.lit(0)).alias("recipients"))
+    """Events of one class per account, type and subclass, with distinct affected addresses.
+
+    One aggregation over the events with their recipients exploded: the first element
+    (or the lone NULL of an empty list) stands for the event itself when counting events.
+    """
+    rows = (conformed.where(F.col("event_class") == event_class)
+            .select("account", "event_type", "event_subclass",
+                    F.posexplode_outer(P.recipient_elements(F.col("event_recipients")))))
+    return rows.groupBy("account", "event_type", "event_subclass").agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("events"),
+        F.count_distinct(F.lower(F.col("col.emailAddress"))).alias("recipients"))
 
 
 def account_daily_rates(raw: DataFrame) -> DataFrame:

@@ -68,3 +68,16 @@ def test_processed_counts_cover_every_row(spark, sf001):
     in_folders = raw.where(F.regexp_extract("source_uri", "/landing/([^/]+)/", 1).isin(
         "send", "delivery", "open", "click", "bounce", "complaint", "reject")).count()
     assert sum(r.records + r.left_out for r in counts) == in_folders
+
+
+def test_write_events_picks_the_sink(spark):
+    from mailyard.sinks.choose import write_events
+    out = os.path.join(_fresh(), "files")
+    counts = write_events(conform(golden_events(spark)), out)
+    assert counts["records"] == 11
+    try:
+        write_events(conform(golden_events(spark)), out, sink="jdbc")
+    except ValueError as exc:
+        assert "jdbc_url" in str(exc)
+    else:
+        raise AssertionError("a JDBC write without settings must be refused")
