@@ -36,9 +36,3 @@ def message_journey(conformed: DataFrame) -> DataFrame:
             .select("message_id", "to", "event_class", effective_time().alias("t"))
             .groupBy("message_id")
             .agg(F.max("to").alias("recipient"), F.max("t").alias("completion_time"), *counts))
-
-
-def journey_counts_only(conformed: DataFrame) -> DataFrame:
-    """The journey's counts per message without recipient and time (hash aggregation only)."""
-    counts = [F.count_if(F.col("event_class") == CLASS_OF_COUNT[n]).alias(n) for n in JOURNEY_COUNTS]
-    return conformed.groupBy("message_id").agg(*counts)

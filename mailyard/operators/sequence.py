@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 
 def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column], bucket: Column,
-                    carry: Sequence[str] = (), running: Sequence[str] = ()) -> DataFrame:
-    """Add `seq` (1-based position within key by `order`), `prev_<c>` for each carry column
-    and `run_<c>` (running sum up to and including the row) for each running column.
+                    carry: Sequence[str] = (), running: Sequence[str] = (),
+                    running_max: Sequence[str] = ()) -> DataFrame:
+    """Add `seq` (1-based position within key by `order`), `prev_<c>` for each carry column,
+    `run_<c>` (running sum up to and including the row) for each running column and
+    `max_<c>` (running maximum up to and including the row, NULLs ignored) for each
+    running_max column.
 
     bucket must not decrease along `order` within a key; `order` must be a total order
     (ties broken) for `seq` to be deterministic.
@@ -33,7 +36,8 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), sort_key)
     sums = [F.sum(c).alias(f"__s_{c}") for c in running]
-    per_bucket = d.groupBy(*k, "__b").agg(F.count(F.lit(1)).alias("__n"), last.alias("__last"), *sums)
+    maxes = [F.max(c).alias(f"__m_{c}") for c in running_max]
+    per_bucket = d.groupBy(*k, "__b").agg(F.count(F.lit(1)).alias("__n"), last.alias("__last"), *sums, *maxes)
     wb = Window.partitionBy(*k).orderBy("__b")
     before = Window.unboundedPreceding, -1
     offsets = per_bucket.select(
@@ -41,7 +45,8 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         F.coalesce(F.sum("__n").over(wb.rowsBetween(*before)), F.lit(0)).alias("__start"),
         F.lag("__last").over(wb).alias("__before"),
         *[F.coalesce(F.sum(f"__s_{c}").over(wb.rowsBetween(*before)), F.lit(0)).alias(f"__o_{c}")
-          for c in running])
+          for c in running],
+        *[F.max(f"__m_{c}").over(wb.rowsBetween(*before)).alias(f"__p_{c}") for c in running_max])
     joined = d.join(offsets, [*k, "__b"], "inner")
     wr = Window.partitionBy(*k, "__b").orderBy(*order)
     out = joined.withColumn("__rn", F.row_number().over(wr))
@@ -50,4 +55,6 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
              for c in carry]
     cols += [(F.col(f"__o_{c}") + F.sum(c).over(wr.rowsBetween(Window.unboundedPreceding, 0))).alias(f"run_{c}")
              for c in running]
+    cols += [F.greatest(F.col(f"__p_{c}"), F.max(c).over(wr.rowsBetween(Window.unboundedPreceding, 0)))
+             .alias(f"max_{c}") for c in running_max]
     return out.select(*df.columns, *cols)

@@ -151,17 +151,6 @@ def first_seen_events(raw: DataFrame, retention: str = "7 days") -> DataFrame:
         _first_seen, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def first_seen_events_batch(raw: DataFrame) -> DataFrame:
-    """The batch form of first_seen_events: the earliest-landed copy of each event."""
-    keyed = raw.select(event_identity(raw).alias("event_key"), F.col("mail.messageId").alias("message_id"),
-                       F.col("eventType").alias("event_type"), P.first_filled_slot().alias("event_data"),
-                       "arrived_at", "source_uri", "line_no")
-    first = F.min(F.struct("arrived_at", "source_uri", "line_no", "message_id", "event_type", "event_data"))
-    return keyed.groupBy("event_key").agg(first.alias("f")).select(
-        F.col("f.message_id").alias("message_id"), F.col("f.event_type").alias("event_type"),
-        F.col("f.event_data").alias("event_data"), F.col("f.arrived_at").alias("first_arrival"))
-
-
 # Thresholds of the account health alerts.
 MIN_VOLUME = 100
 BOUNCE_LIMIT = 0.05
@@ -235,7 +224,15 @@ ATTRIBUTION_WINDOW = "1 hour"
 
 def click_open_attribution(raw: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Per distinct click: distinct opens of the same message in the hour up to the click,
-    and the latest of them. A time-bounded join on both sides keeps the state bounded."""
+    and the latest of them.
+
+    A stream joins clicks to opens with event-time bounds on both sides, which keeps the
+    join state bounded. A batch counts without forming click-open pairs at all (see
+    _attribution_by_counting), so a message with very many opens and clicks per hour
+    costs no more than its rows.
+    """
+    if not raw.isStreaming:
+        return _attribution_by_counting(raw)
     clicks = _distinct_timed(raw, "click", "click_time", watermark).withColumnRenamed("event_key", "click_key")
     opens = (_distinct_timed(raw, "open", "open_time", watermark)
              .select(F.col("message_id").alias("open_message_id"), "open_time"))
@@ -248,6 +245,42 @@ def click_open_attribution(raw: DataFrame, watermark: str = WATERMARK) -> DataFr
             .select("click_key", "message_id", "click_time", "opens_in_hour", "last_open"))
 
 
+def _attribution_by_counting(raw: DataFrame) -> DataFrame:
+    """Opens in the hour up to each click, from running counts over each message's events.
+
+    Opens, clicks and one probe per click at click time minus one hour are ordered per
+    message by time, and at equal times probe, then opens, then clicks. The running
+    number of opens at a click minus the number at its probe is the count of opens in
+    [click - 1 hour, click]; the running latest open time at the click is the last of them.
+    """
+    clicks = _distinct_timed(raw, "click", "click_time", WATERMARK).withColumnRenamed("event_key", "click_key")
+    opens = _distinct_timed(raw, "open", "open_time", WATERMARK)
+    key_type = clicks.schema["click_key"].dataType
+    hour_us = F.lit(3_600_000_000)
+    rows = (
+        opens.select("message_id", F.col("open_time").alias("t"), F.lit(1).alias("kind"),
+                     F.lit(None).cast(key_type).alias("click_key"), F.lit(1).alias("is_open"),
+                     F.col("open_time").alias("open_t"))
+        .unionByName(clicks.select(
+            "message_id", F.timestamp_micros(F.unix_micros("click_time") - hour_us).alias("t"),
+            F.lit(0).alias("kind"), "click_key", F.lit(0).alias("is_open"),
+            F.lit(None).cast("timestamp").alias("open_t")))
+        .unionByName(clicks.select(
+            "message_id", F.col("click_time").alias("t"), F.lit(2).alias("kind"), "click_key",
+            F.lit(0).alias("is_open"), F.lit(None).cast("timestamp").alias("open_t"))))
+    minute = F.floor(F.unix_micros("t") / F.lit(60_000_000))
+    counted = sequence_within(rows, ["message_id"], [F.col("t"), F.col("kind")], minute,
+                              running=["is_open"], running_max=["open_t"])
+    at_click = counted.where(F.col("kind") == 2).select(
+        "click_key", "message_id", F.col("t").alias("click_time"),
+        F.col("run_is_open").alias("upto"), F.col("max_open_t").alias("latest"))
+    at_probe = counted.where(F.col("kind") == 0).select("click_key", F.col("run_is_open").alias("before"))
+    n = F.col("upto") - F.col("before")
+    return at_click.join(at_probe, "click_key").select(
+        "click_key", "message_id", "click_time", n.cast("bigint").alias("opens_in_hour"),
+        F.when(n > 0, F.col("latest")).alias("last_open"))
+
+
 def watermark_drops(raw: DataFrame, batch: Column, delay_s: int = 3600) -> DataFrame:
     """Events an event-time aggregate with a `delay_s` watermark drops as late, when the
     stream's micro-batches are given by `batch` (ordered; for example the arrival day).

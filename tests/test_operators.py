@@ -95,3 +95,32 @@ def test_sample_is_stable_and_within_bounds(spark):
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
     assert sorted(map(tuple, a.select("source_uri", "line_no").collect())) == sorted(
         map(tuple, sampled_event_audit(raw).select("source_uri", "line_no").collect()))
+
+
+def test_click_attribution_counts_like_pairs(spark):
+    import datetime as dt
+    from mailyard.streaming.analytics import click_open_attribution
+
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rng = random.Random(11)
+    rows, clicks, opens = [], [], []
+    for i in range(400):
+        t = base + dt.timedelta(seconds=rng.randint(0, 4 * 3600))
+        mid = "hot" if i % 4 else f"m{i % 7}"
+        kind = "Open" if rng.random() < 0.6 else "Click"
+        text = t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        rows.append(event(kind, f'{{"timestamp":"{text}","n":{i}}}', mid, line_no=i))
+        (opens if kind == "Open" else clicks).append((mid, t))
+    # An open exactly one hour before a click counts; one a millisecond earlier does not.
+    rows.append(event("Click", '{"timestamp":"2024-01-01T20:00:00.000Z"}', "edge", line_no=900))
+    rows.append(event("Open", '{"timestamp":"2024-01-01T19:00:00.000Z"}', "edge", line_no=901))
+    rows.append(event("Open", '{"timestamp":"2024-01-01T18:59:59.999Z"}', "edge", line_no=902))
+    clicks.append(("edge", dt.datetime(2024, 1, 1, 20, 0)))
+    opens += [("edge", dt.datetime(2024, 1, 1, 19, 0)), ("edge", dt.datetime(2024, 1, 1, 18, 59, 59, 999000))]
+    got = sorted((r.message_id, r.click_time, r.opens_in_hour, r.last_open)
+                 for r in click_open_attribution(rows_frame(spark, rows)).collect())
+    want = []
+    for mid, ct in clicks:
+        inside = [ot for m, ot in opens if m == mid and ct - dt.timedelta(hours=1) <= ot <= ct]
+        want.append((mid, ct, len(inside), max(inside) if inside else None))
+    assert got == sorted(want)
