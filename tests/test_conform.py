@@ -93,3 +93,23 @@ def test_conform_keeps_row_count_on_tables(spark, sf001):
                                   ("send", "delivery", "open", "click", "bounce", "complaint", "reject")])
                      .isNotNull()).count()
     assert conform(raw).count() == kept
+
+
+def test_tags_and_processing_time(spark):
+    fixed = F.to_timestamp(F.lit("2024-02-03 04:05:06"))
+    r = conform(golden_events(spark), include_tags=True, etl_time=fixed).collect()[0]
+    assert r.tags == {"campaign": ["c1"]}
+    assert r.etl_time == dt.datetime(2024, 2, 3, 4, 5, 6)
+
+
+def test_hour_partitions_are_utc_and_zero_padded(spark):
+    from mailyard.sinks.files import with_hour_partitions
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 7, 0, tzinfo=dt.timezone.utc),)], "etl_time timestamp")
+        r = with_hour_partitions(df).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (r.year, r.month, r.day, r.hour) == ("2024", "03", "05", "07")
