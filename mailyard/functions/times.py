@@ -1,8 +1,9 @@
 """Time expressions.
 
 Event and envelope times are ISO-8601 text with 'Z' or a numeric offset; they are
-read as instants. Calendar fields are always taken in UTC, whatever the session
-time zone.
+read as instants. Calendar fields are always taken in UTC, computed from the
+instant's epoch offset, so neither the session time zone nor its daylight-saving
+gaps can move them.
 """
 
 from __future__ import annotations
@@ -16,34 +17,38 @@ def instant(text: Column) -> Column:
     return F.try_to_timestamp(text)
 
 
-def utc_wall(ts: Column) -> Column:
-    """Shift an instant so that session-zone calendar functions read its UTC fields."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
 
 
-def from_utc_wall(ts: Column) -> Column:
-    """Inverse of utc_wall: turn a UTC wall-clock value back into an instant."""
-    return F.from_utc_timestamp(ts, F.current_timezone())
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant, from its epoch offset (no time zone involved)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of an instant."""
-    return F.to_date(utc_wall(ts))
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of day (0-23) of an instant."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def utc_week(ts: Column) -> Column:
+    """The Monday starting the UTC week of an instant."""
+    return F.trunc(utc_date(ts), "week")
 
 
 def utc_hour_start(ts: Column) -> Column:
     """The instant at the start of the UTC hour holding `ts`."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3600))
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(3600))
 
 
 def utc_parts(ts: Column) -> dict[str, Column]:
     """Zero-padded UTC year, month, day and hour of an instant, as strings."""
-    w = utc_wall(ts)
+    d = utc_date(ts)
     return {
-        "year": F.date_format(w, "yyyy"),
-        "month": F.date_format(w, "MM"),
-        "day": F.date_format(w, "dd"),
-        "hour": F.date_format(w, "HH"),
+        "year": F.lpad(F.year(d).cast("string"), 4, "0"),
+        "month": F.lpad(F.month(d).cast("string"), 2, "0"),
+        "day": F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
+        "hour": F.lpad(utc_hour(ts).cast("string"), 2, "0"),
     }
 
 

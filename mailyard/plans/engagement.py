@@ -113,7 +113,7 @@ def funnel_by_send_hour(conformed: DataFrame) -> DataFrame:
                 *[F.count_if(F.col("event_class") == k).alias(n) for k, n in (
                     ("delivery", "delivered"), ("open", "opened"), ("click", "clicked"))])
            .where(F.col("send_time").isNotNull()))
-    hourly = per.groupBy(F.hour(times.utc_wall(F.col("send_time"))).cast("int").alias("send_hour")).agg(
+    hourly = per.groupBy(times.utc_hour(F.col("send_time")).alias("send_hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.count_if(F.col(c) > 0).alias(c) for c in ("delivered", "opened", "clicked")])
     return hourly.withColumn("open_rate", F.when(F.col("delivered") > 0,
@@ -122,7 +122,7 @@ def funnel_by_send_hour(conformed: DataFrame) -> DataFrame:
 
 def weekly_cohort_engagement(conformed: DataFrame) -> DataFrame:
     """Per cohort of first-delivery week (Monday, UTC) and week offset: recipients still opening."""
-    week = F.to_date(F.date_trunc("week", times.utc_wall(F.col("completion_time"))))
+    week = times.utc_week(F.col("completion_time"))
     rows = (conformed.where(F.col("event_class").isin("delivery", "open")
                             & F.col("completion_time").isNotNull())
             .select("event_class", week.alias("week"),

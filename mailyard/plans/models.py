@@ -36,7 +36,7 @@ def message_examples(raw: DataFrame) -> DataFrame:
                 F.count_if(F.col("event_class") == "complaint").alias("complained")))
     return (per.where(F.col("delivered") > 0).select(
         "message_id", "account", "campaign", "opened", "complained",
-        F.hour(times.utc_wall(F.col("send_time"))).cast("string").alias("send_hour"),
+        times.utc_hour(F.col("send_time")).cast("string").alias("send_hour"),
         addresses.domain(F.element_at(F.col("to"), 1)).alias("domain"),
         F.coalesce(F.size("to"), F.lit(0)).cast("double").alias("n_recipients")))
 
