@@ -371,3 +371,13 @@ def open_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complaint_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaint probability of held-out delivered messages, from a model trained on the rest."""
     return models.complaint_risk_model(tables.mail_events(spark, tables_dir))
+
+
+def repeat_bouncers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that hard-bounced for two or more distinct messages."""
+    return reputation.repeat_bouncers(tables.mail_events(spark, tables_dir))
+
+
+def subject_line_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered, opened and clicked messages and open rate per account and subject line."""
+    return engagement.subject_line_performance(conformed_events(spark, tables_dir))

@@ -181,3 +181,17 @@ def soft_bounce_streaks(raw: DataFrame) -> DataFrame:
     best = runs.groupBy("recipient").agg(
         F.max("len").alias("longest"), F.max_by("end", F.struct("len", "end")).alias("streak_end"))
     return best.where(F.col("longest") >= 2).select("recipient", "longest", "streak_end")
+
+
+def subject_line_performance(conformed: DataFrame) -> DataFrame:
+    """Per sending account and subject line: delivered messages, how many were opened and
+    clicked, and the open rate."""
+    per_message = (conformed.where(F.col("message_id").isNotNull()).groupBy("message_id")
+                   .agg(F.max("account").alias("account"), F.max("subject").alias("subject"),
+                        *[F.count_if(F.col("event_class") == k).alias(n) for k, n in (
+                            ("delivery", "d"), ("open", "o"), ("click", "c"))])
+                   .where(F.col("d") > 0))
+    per = per_message.groupBy("account", "subject").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(F.col("o") > 0).alias("opened"),
+        F.count_if(F.col("c") > 0).alias("clicked"))
+    return per.withColumn("open_rate", F.col("opened") / F.col("delivered"))

@@ -139,3 +139,22 @@ def anomalous_bounce_hours(raw: DataFrame, min_bounces: int = 5, min_z: float =
             .where((F.col("bounces") >= min_bounces) & (F.col("std") > 0))
             .select("account", "hour", "bounces", "mean", "std", z.alias("z"))
             .where(F.col("z") >= min_z))
+
+
+def repeat_bouncers(raw: DataFrame, min_messages: int = 2) -> DataFrame:
+    """Addresses that hard-bounced for `min_messages` or more distinct messages, over
+    distinct events: addresses a sender keeps mailing after a permanent bounce."""
+    c = distinct_conformed(raw, ["message_id", "account", "completion_time", "event_data"],
+                           where=F.col("event_class") == "bounce")
+    m = P.payload_map(F.col("event_data"))
+    rows = (c.where(F.lower(m["bounceType"]) == "permanent")
+            .select("message_id", "account", "completion_time",
+                    F.explode(P.recipient_elements(m["bouncedRecipients"])).alias("r"))
+            .select("message_id", "account", "completion_time",
+                    addresses.normalize(F.col("r.emailAddress")).alias("recipient"))
+            .where(F.col("recipient").isNotNull() & (F.col("recipient") != "")))
+    per = rows.groupBy("recipient").agg(
+        F.count_distinct("message_id").alias("messages"), F.count(F.lit(1)).alias("bounces"),
+        F.count_distinct("account").alias("accounts"), F.min("completion_time").alias("first_bounce"),
+        F.max("completion_time").alias("last_bounce"))
+    return per.where(F.col("messages") >= min_messages)
