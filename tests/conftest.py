@@ -30,8 +30,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.driver.extraJavaOptions",
-                       f"-Dderby.system.home={os.path.join(scratch, 'derby')}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
