@@ -2,12 +2,13 @@
 
 A window partitioned by the key alone sends all rows of a key to one task. Here
 rows are split by (key, bucket), where the bucket is a coarse, order-preserving
-prefix of the sort order (for example the minute of the event time). The rows are
-shuffled once by (key, bucket); per-bucket counts and last rows are aggregated
-from that same shuffle, a running sum over each key's few buckets gives every
-bucket's starting position and the row before it, and the final window runs per
-(key, bucket). No task holds more than one bucket of one key, and the input is
-computed once.
+prefix of the sort order (for example the minute of the event time). Per-bucket
+counts and last rows are aggregated with partial aggregation (a small shuffle of
+pre-aggregated rows, reading only the columns they need), a running sum over each
+key's few buckets gives every bucket's starting position and the row before it,
+the rows are shuffled once by (key, bucket) to meet those offsets, and the final
+window runs on that same partitioning. No task holds more than one bucket of one
+key.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     """
     # The key travels as one struct so that NULL key values join to themselves.
     k = ["__k"]
-    d = (df.withColumn("__k", F.struct(*key)).withColumn("__b", bucket)
-         .repartition("__k", "__b"))
+    d = df.withColumn("__k", F.struct(*key)).withColumn("__b", bucket)
     sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), sort_key)
     sums = [F.sum(c).alias(f"__s_{c}") for c in running]
