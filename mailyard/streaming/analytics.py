@@ -226,23 +226,88 @@ def click_open_attribution(raw: DataFrame, watermark: str = WATERMARK) -> DataFr
     """Per distinct click: distinct opens of the same message in the hour up to the click,
     and the latest of them.
 
-    A stream joins clicks to opens with event-time bounds on both sides, which keeps the
-    join state bounded. A batch counts without forming click-open pairs at all (see
-    _attribution_by_counting), so a message with very many opens and clicks per hour
-    costs no more than its rows.
+    Neither form builds click-open pairs. A stream keeps, per message, the open times
+    that a pending or future click can still need, and the clicks not yet final; a click
+    is emitted once the event-time watermark passes it (no earlier open can arrive any
+    more), its opens found by a sorted search (see _attribute_clicks). A batch counts
+    with running sums over each message's ordered events (see _attribution_by_counting).
     """
     if not raw.isStreaming:
         return _attribution_by_counting(raw)
-    clicks = _distinct_timed(raw, "click", "click_time", watermark).withColumnRenamed("event_key", "click_key")
-    opens = (_distinct_timed(raw, "open", "open_time", watermark)
-             .select(F.col("message_id").alias("open_message_id"), "open_time"))
-    cond = ((clicks["message_id"] == opens["open_message_id"])
-            & (opens["open_time"] >= clicks["click_time"] - F.expr(f"INTERVAL {ATTRIBUTION_WINDOW}"))
-            & (opens["open_time"] <= clicks["click_time"]))
-    joined = clicks.join(opens, cond, "leftOuter")
-    return (joined.groupBy("click_key", "message_id", "click_time")
-            .agg(F.count("open_time").alias("opens_in_hour"), F.max("open_time").alias("last_open"))
-            .select("click_key", "message_id", "click_time", "opens_in_hour", "last_open"))
+    clicks = _distinct_timed(raw, "click", "click_time", watermark)
+    opens = _distinct_timed(raw, "open", "open_time", watermark)
+    # Both sides carry their event-time watermark into the union through `t`.
+    # Key halves travel as plain non-null longs (0 on opens), so pandas keeps them exact.
+    events = (clicks.select("message_id", F.col("click_time").alias("t"), F.lit(True).alias("is_click"),
+                            F.col("event_key.h1").alias("k1"), F.col("event_key.h2").alias("k2"))
+              .unionByName(opens.select("message_id", F.col("open_time").alias("t"),
+                                        F.lit(False).alias("is_click"),
+                                        F.lit(0).cast("long").alias("k1"), F.lit(0).cast("long").alias("k2"))))
+    return events.groupBy("message_id").applyInPandasWithState(
+        _attribute_clicks, ATTRIBUTION_OUTPUT, ATTRIBUTION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+_KEY = T.StructType([T.StructField("h1", T.LongType()), T.StructField("h2", T.LongType())])
+ATTRIBUTION_OUTPUT = T.StructType([
+    T.StructField("click_key", _KEY), T.StructField("message_id", T.StringType()),
+    T.StructField("click_time", T.TimestampType()), T.StructField("opens_in_hour", T.LongType()),
+    T.StructField("last_open", T.TimestampType()),
+])
+ATTRIBUTION_STATE = T.StructType([
+    T.StructField("opens_us", T.ArrayType(T.LongType())),
+    T.StructField("clicks_us", T.ArrayType(T.LongType())),
+    T.StructField("click_h1", T.ArrayType(T.LongType())),
+    T.StructField("click_h2", T.ArrayType(T.LongType())),
+])
+_HOUR_US = 3_600_000_000
+
+
+def _attribute_clicks(key, batches, state: GroupState):
+    import numpy as np
+
+    opens, clicks, h1, h2 = [], [], [], []
+    if state.exists:
+        st = state.get
+        opens, clicks, h1, h2 = list(st[0]), list(st[1]), list(st[2]), list(st[3])
+    if not state.hasTimedOut:
+        for pdf in batches:
+            us = pd.to_datetime(pdf["t"]).astype("datetime64[us]").astype("int64")
+            is_click = pdf["is_click"].to_numpy(dtype=bool)
+            opens.extend(us[~is_click].tolist())
+            clicks.extend(us[is_click].tolist())
+            h1.extend(pdf.loc[is_click, "k1"].astype("int64").tolist())
+            h2.extend(pdf.loc[is_click, "k2"].astype("int64").tolist())
+    mark = state.getCurrentWatermarkMs() * 1000
+    o = np.sort(np.asarray(opens, dtype=np.int64))
+    c = np.asarray(clicks, dtype=np.int64)
+    ready = c <= mark
+    if ready.any():
+        t = c[ready]
+        lo = np.searchsorted(o, t - _HOUR_US, side="left")
+        hi = np.searchsorted(o, t, side="right")
+        n = hi - lo
+        last = np.where(n > 0, o[np.maximum(hi - 1, 0)] if len(o) else 0, 0)
+        idx = np.nonzero(ready)[0]
+        yield pd.DataFrame({
+            "click_key": [{"h1": h1[i], "h2": h2[i]} for i in idx],
+            "message_id": [key[0]] * len(idx),
+            "click_time": pd.to_datetime(t, unit="us"),
+            "opens_in_hour": n.astype("int64"),
+            "last_open": [pd.Timestamp(v, unit="us") if k > 0 else None for v, k in zip(last, n)],
+        })
+    pending = np.nonzero(~ready)[0]
+    # Opens a pending click, or any click not yet seen (not earlier than the watermark),
+    # can still count; older ones are dropped from the state.
+    keep_from = min([mark] + [int(c[i]) for i in pending]) - _HOUR_US
+    o = o[o >= keep_from]
+    if len(pending) == 0 and len(o) == 0:
+        state.remove()
+        return
+    state.update((o.tolist(), [int(c[i]) for i in pending], [h1[i] for i in pending], [h2[i] for i in pending]))
+    # Wake when the earliest pending click becomes final, or, with none pending, when
+    # the retained opens can no longer count for any click.
+    wake = min(int(c[i]) for i in pending) if len(pending) else int(o.max()) + _HOUR_US
+    state.setTimeoutTimestamp(max(wake // 1000 + 1, mark // 1000 + 1))
 
 
 def _attribution_by_counting(raw: DataFrame) -> DataFrame:
