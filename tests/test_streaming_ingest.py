@@ -56,3 +56,38 @@ def test_stream_equals_batch_and_resumes(spark):
     batch_out = os.path.join(root, "batch")
     etl.run_batch(spark, landing, batch_out)
     assert _rows(files.read_conformed(spark, batch_out)) == _rows(second)
+
+
+def test_streamed_click_attribution_equals_batch_counting(spark):
+    import datetime as dt
+    import random
+
+    from mailyard.streaming import analytics, runner
+    from tests.rows import MAIL_EVENTS, event, rows_frame
+
+    rng = random.Random(5)
+    base = dt.datetime(2024, 1, 1, 10, 0)
+    rows = []
+    # Twenty days of events landing in time order, so the 7-day watermark finalises
+    # early clicks inside the stream and leaves the last week to the drain.
+    for i in range(300):
+        t = base + dt.timedelta(days=i // 15, seconds=rng.randint(0, 6 * 3600))
+        kind = "Open" if rng.random() < 0.6 else "Click"
+        text = t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        rows.append(event(kind, f'{{"timestamp":"{text}","n":{i}}}', "hot" if i % 3 else f"m{i % 5}",
+                          line_no=i, arrived=t + dt.timedelta(minutes=rng.randint(0, 90))))
+    landing = os.path.join(tempfile.mkdtemp(prefix="run-attr-", dir="/tmp"), "landing")
+    df = rows_frame(spark, rows).withColumn("part", F.floor(F.col("line_no") / 60))
+    for p in range(5):
+        part = df.where(F.col("part") == p).drop("part").coalesce(1)
+        part.write.parquet(os.path.join(landing, f"batch={p}"))
+        for f in os.listdir(os.path.join(landing, f"batch={p}")):
+            os.utime(os.path.join(landing, f"batch={p}", f), (1_700_000_000 + p * 100,) * 2)
+    stream = runner.stream_table(spark, landing, MAIL_EVENTS, max_files_per_trigger=1)
+    batch = spark.read.option("recursiveFileLookup", "true").schema(MAIL_EVENTS).parquet(landing)
+    out = os.path.join(os.path.dirname(landing), "out")
+    runner.run_append(analytics.click_open_attribution(stream), out, os.path.join(os.path.dirname(landing), "ck"))
+    final = runner.drain(spark.read.parquet(out), analytics.click_open_attribution(batch), ["click_key"])
+    want = analytics.click_open_attribution(batch)
+    assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in want.collect())
+    assert spark.read.parquet(out).count() > 0
