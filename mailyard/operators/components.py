@@ -1,11 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Minimum-label propagation: every node starts with the smallest id among itself
-and its neighbours and repeatedly takes the smallest label among its neighbours,
-until no label changes. Each round is one join and one aggregation, so work is
-spread by node; the loop on the driver only reads the number of changed labels.
-Labels are checkpointed each round to the session's shared checkpoint folder,
-which bounds the lineage and survives lost executors.
+Every round ties each node's larger neighbours to its smallest neighbour (a large
+star), then each node's smaller neighbours to the smallest of them (a small star).
+Distances shrink by a constant factor per round, so a chain of n nodes settles in
+about log n rounds; rounds go on until the edges no longer change, without a limit.
+Minima are aggregated before the shuffle, so a node with very many neighbours costs
+one row per input partition. The edges of each round are checkpointed to the
+session's shared folder, which bounds the lineage and survives lost executors; the
+driver reads one count and one checksum per round.
 """
 
 from __future__ import annotations
@@ -16,27 +18,40 @@ from pyspark.sql import functions as F
 from mailyard.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node with an edge; component = smallest node id in it."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node with an edge to another; component = smallest node id in it.
+
+    Edges with a NULL end and edges from a node to itself are ignored.
+    """
     shared_dir(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-            .distinct()
-            .checkpoint())
-    labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "node").checkpoint())
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b")
-                   .groupBy("a").agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
+    pairs = (edges.select(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high"))
+             .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("low") < F.col("high")))
+             .distinct().checkpoint())
+    before = _fingerprint(pairs)
+    while True:
+        pairs = _small_star(_large_star(pairs)).checkpoint()
+        now = _fingerprint(pairs)
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    centres = pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(centres)
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    least = (pairs.select(F.col("low").alias("node"), F.col("low").alias("other"))
+             .unionByName(pairs.select(F.col("high").alias("node"), F.col("low").alias("other")))
+             .groupBy("node").agg(F.min("other").alias("least")))
+    return (pairs.join(least, pairs["low"] == least["node"])
+            .select(F.col("least").alias("low"), "high").distinct())
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    least = pairs.groupBy("high").agg(F.min("low").alias("least"))
+    moved = (pairs.join(least, "high").where(F.col("low") != F.col("least"))
+             .select(F.col("least").alias("low"), F.col("low").alias("high")))
+    return moved.unionByName(least.select(F.col("least").alias("low"), "high")).distinct()
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("low", "high"))).first())
