@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def map_groups(df: DataFrame, keys: Sequence[str], work: Callable[[pd.DataFrame], pd.DataFrame | None],
                schema: str) -> DataFrame:
-    """`work` on every group of rows with equal integer keys; groups must be bounded by the caller.
+    """`work` on every group of two or more rows with equal integer keys; groups must be bounded by the caller.
 
     Rows are dealt out and sorted by key and stream through the task, so thousands of
     tiny groups cost one pass and only the current batch is in memory.
@@ -20,26 +20,25 @@ def map_groups(df: DataFrame, keys: Sequence[str], work: Callable[[pd.DataFrame]
     keys = list(keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest: list[pd.DataFrame] = []
+        rest: pd.DataFrame | None = None
         for batch in batches:
-            if not len(batch):
-                continue
+            if rest is not None:
+                batch = pd.concat([rest, batch])
             k = batch[keys].to_numpy()
-            cuts = [0, *(np.flatnonzero((k[1:] != k[:-1]).any(axis=1)) + 1), len(batch)]
-            done = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                piece = batch.iloc[a:b]
-                if rest and not (rest[-1][keys].to_numpy()[-1] == k[a]).all():
-                    done.append(work(pd.concat(rest) if len(rest) > 1 else rest[0]))
-                    rest = []
-                rest.append(piece)
-            done = [x for x in done if x is not None and len(x)]
-            if done:
+            cuts = np.flatnonzero((k[1:] != k[:-1]).any(axis=1)) + 1
+            # The last group may go on in the next batch.
+            rest = batch.iloc[cuts[-1] if len(cuts) else 0 :]
+            cuts = np.concatenate([[0], cuts])
+            large = np.flatnonzero(np.diff(cuts) > 1)
+            done = [work(batch.iloc[cuts[i] : cuts[i + 1]]) for i in large]
+            if done := [x for x in done if x is not None and len(x)]:
                 yield pd.concat(done)
-        if rest and (last := work(pd.concat(rest) if len(rest) > 1 else rest[0])) is not None:
+        if rest is not None and len(rest) > 1 and (last := work(rest)) is not None:
             yield last
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+    # With a given number of partitions, small inputs of heavy work are not drawn together.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def numbered(df: DataFrame, group: Sequence[str], spread: str, name: str) -> DataFrame:

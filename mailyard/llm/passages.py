@@ -71,13 +71,15 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
     n = len(here)
     order = {v: i + 1 for i, v in enumerate(sorted(set(there.tolist())))}
     rank = [order[v] for v in there.tolist()]
-    best = [(-np.inf, -1)] * (len(order) + 1)
+    nothing = (float("-inf"), -1)
+    best = [nothing] * (len(order) + 1)
     total, before = [0.0] * n, [-1] * n
-    place = (here + there).tolist()
+    place, here = (here + there).tolist(), here.tolist()
     for i in range(n):
-        top, j = (-np.inf, -1), rank[i] - 1
+        top, j = nothing, rank[i] - 1
         while j > 0:
-            top = max(top, best[j])
+            if best[j] > top:
+                top = best[j]
             j &= j - 1
         total[i] = SEED_WORTH
         if top[1] >= 0 and here[top[1]] < here[i] and (place[i] - place[top[1]]) * SKIP_COST <= SEED_WORTH:
@@ -85,7 +87,8 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
             before[i] = top[1]
         mine, j = (total[i] + SKIP_COST * place[i], i), rank[i]
         while j < len(best):
-            best[j] = max(best[j], mine)
+            if mine > best[j]:
+                best[j] = mine
             j += j & -j
     used, found = [False] * n, []
     for last in sorted(range(n), key=total.__getitem__, reverse=True):
