@@ -36,7 +36,7 @@ BLOCKS = 3
 class ProductCode:
     """size ** 3 directions for vectors of `width` components; each holds a random vector with probability share."""
 
-    def __init__(self, width: int, size: int, share: float, seed: int = 7) -> None:
+    def __init__(self, width: int, size: int, share: float, seed: int) -> None:
         draw = np.random.default_rng(seed)
         self.width = max(BLOCKS, width)
         self.turn = np.linalg.qr(draw.normal(size=(self.width, self.width)))[0]
@@ -45,12 +45,7 @@ class ProductCode:
         for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True):
             code = draw.normal(size=(size, b - a))
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt((b - a) / self.width))
-        probe = draw.normal(size=(200_000, self.width))
-        probe /= np.linalg.norm(probe, axis=1, keepdims=True)
-        scores = sum(np.einsum("ij,ij->i", probe[:, a:b], code[draw.integers(size, size=len(probe))])
-                     for a, b, code in zip(self.cuts[:-1], self.cuts[1:], self.codes, strict=True))
-        # The far tail of a component of a random direction, from its beta distribution.
-        self.least = float(scores.std()) * math.sqrt(self.width) * _cap_height(self.width, share)
+        self.least = _cap_height(self.width, share)
 
     def filters(self, unit: np.ndarray) -> list[np.ndarray]:
         """Numbers of the directions whose cap holds each row."""
@@ -59,11 +54,12 @@ class ProductCode:
         turned = padded @ self.turn
         one, two, three = (turned[:, a:b] @ code.T for a, b, code in zip(self.cuts[:-1], self.cuts[1:], self.codes, strict=True))
         size, out = one.shape[1], []
-        for x, y, z in zip(one, two, three, strict=True):
-            pairs = (x[:, None] + y[None, :]).ravel()
-            pairs_at = np.flatnonzero(pairs >= self.least - z.max())
-            i, j = np.nonzero(pairs[pairs_at][:, None] + z[None, :] >= self.least)
-            out.append(pairs_at[i] * size + j)
+        tops = one.max(axis=1), two.max(axis=1), three.max(axis=1)
+        for x, y, z, top_x, top_y, top_z in zip(one, two, three, *tops, strict=True):
+            # Only codewords that reach the threshold with the best of the other blocks are combined.
+            i, j, k = (np.flatnonzero(v >= self.least - rest) for v, rest in ((x, top_y + top_z), (y, top_x + top_z), (z, top_x + top_y)))
+            p, q, r = np.nonzero(x[i][:, None, None] + y[j][None, :, None] + z[k][None, None, :] >= self.least)
+            out.append((i[p] * size + j[q]) * size + k[r])
         return out
 
 
@@ -75,7 +71,7 @@ def _cap_height(width: int, share: float) -> float:
     return float(x[np.argmax(above <= share)])
 
 
-def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32, block: int = 1024) -> DataFrame:
+def cap_links(vectors: DataFrame, cosine: float = 0.93, codes: int = 12, filters_each: int = 8, block: int = 1024) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of vectors (vec_id, embedding, label).
 
     Vectors link when their labels are equal and not NULL and their cosine, in double
@@ -83,7 +79,8 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32,
     component_id is the smallest vec_id reachable over links, and kept marks the vector that
     has it. Vectors that are NULL, empty, zero or hold NULL or non-finite components, and
     rows without vec_id, link with nothing and are kept. `filters_each` is the average
-    number of filters of a vector; more filters find more of the pairs at the threshold.
+    number of filters of a vector in each of `codes` independent codes: by default about 99.5%
+    of the pairs right at a cosine of 0.93 share one, and nearly all from 0.95 on.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -91,8 +88,9 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32,
                         & F.exists("embedding", lambda x: x != 0))
     nodes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     n, width = nodes.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
-    size = max(16, math.ceil((n * filters_each) ** (1 / BLOCKS)))
-    code = ProductCode(width or BLOCKS, size, filters_each / size**BLOCKS)
+    # Enough directions that few vectors meet by chance; beyond about ten million vectors more are needed.
+    size = max(96, math.ceil((n * filters_each / 100) ** (1 / BLOCKS)))
+    families = [ProductCode(width or BLOCKS, size, filters_each / size**BLOCKS, seed) for seed in range(codes)]
 
     def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,7 +98,10 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32,
                 x = matrix(batch["embedding"], np.float64)
                 x /= np.abs(x).max(axis=1, keepdims=True)
                 unit = x / np.linalg.norm(x, axis=1, keepdims=True)
-                yield batch.drop(columns="embedding").assign(unit=[u.tobytes() for u in unit], filters=code.filters(unit))
+                yield batch.drop(columns="embedding").assign(
+                    unit=[u.tobytes() for u in unit],
+                    filters=[np.concatenate([f + i * size**BLOCKS for i, f in enumerate(each)])
+                             for each in zip(*[code.filters(unit) for code in families], strict=True)])
 
     label = vectors.schema["label"].dataType.simpleString()
     known = nodes.mapInPandas(filtered, f"label {label}, node long, copies long, unit binary, filters array<long>").checkpoint()
@@ -115,18 +116,16 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32,
               .join(known.select("node", "copies", "unit", "filters"), "node"))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame | None:
-        if len(group) < 2:
-            return None
-        group = group.sort_values("node")
-        node, copies, side = (group[c].to_numpy() for c in ("node", "copies", "block"))
-        units = [np.frombuffer(u) for u in group["unit"]]
-        x = matrix(pd.Series(units), np.float64)
+        units = group["unit"].tolist()
+        x = np.frombuffer(b"".join(units)).reshape(len(units), -1) if len(set(map(len, units))) == 1 else (
+            matrix(pd.Series([np.frombuffer(u) for u in units]), np.float64))
         linked = x @ x.T >= cosine
         np.fill_diagonal(linked, False)
-        if group["low"].iat[0] != group["high"].iat[0]:
-            linked &= side[:, None] != side[None, :]
         if not linked.any():
             return None
+        node, copies, side = (group[c].to_numpy() for c in ("node", "copies", "block"))
+        if group["low"].iat[0] != group["high"].iat[0]:
+            linked &= side[:, None] != side[None, :]
         src, dst = spanning_forest(linked)
         mine = group["filter"].iat[0]
         smaller = [f[f < mine] for f in group["filters"]]
@@ -137,8 +136,9 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, filters_each: int = 32,
             has[np.repeat(np.arange(len(group)), [len(s) for s in smaller]), column] = 1
             linked &= has @ has.T == 0
         counts = linked @ copies
-        return pd.concat([pd.DataFrame({"src": node, "dst": -1, "n": counts})[counts > 0],
-                          pd.DataFrame({"src": node[src], "dst": node[dst], "n": 0})])
+        some = counts > 0
+        return pd.DataFrame({"src": np.concatenate([node[some], node[src]]), "dst": np.concatenate([node[some], node[dst]]),
+                             "n": np.concatenate([counts[some], np.zeros(len(src), dtype=np.int64)])})
 
     found = map_groups(placed, ["label_key", "filter", "low", "high"], compared, "src long, dst long, n long").checkpoint()
     near = found.where("n > 0").groupBy(F.col("src").alias("node")).agg(F.sum("n").alias("near"))

@@ -18,6 +18,8 @@ from mailyard.session import shared_dir
 #: Bits of a document's number that one pass of sums tells apart, and passes.
 CELL_BITS, PASSES = 12, 3
 DRAW_BITS = CELL_BITS * PASSES
+#: Up to so many sources (a row of about 50 bytes each), their thresholds travel to the documents, else both are shuffled.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -95,6 +97,8 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
     """
     plan = mix_plan(docs, weights, most).select(
         F.col("key").alias("__key"), F.col("source_size").alias("source_size"), F.col("target").alias("target"), "times", "below")
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     kept = docs.drop("source_size", "target", "copies")
     more = F.when(draw(F.col("doc_id")) < F.col("below"), 1).otherwise(0)
     return (kept.join(plan, source_key(F.col("source")) == F.col("__key"))
