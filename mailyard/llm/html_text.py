@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg canvas audio video datalist select".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist select".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption dd details dialog div dt fieldset figcaption footer form header hr "
                                 "html legend li main menu nav option search section summary tbody td tfoot th thead tr".split())

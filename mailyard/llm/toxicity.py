@@ -39,9 +39,9 @@ NEGATION = {(0, "negation"): 1, (1, "negation"): 0}
 REPORT = {(0, "report"): 1}
 KINDS = ("plain", "addressed", "negated", "reported", "threat")
 
-#: A stem has so many letters, is in so many toxic training documents, and is exp(LEAST_ODDS) times as common there.
+#: A stem has so many letters, is in so many toxic training documents and in that share of them, and is exp(LEAST_ODDS) times as common there.
 STEM_LETTERS = range(3, 11)
-LEAST_DOCUMENTS, LEAST_ODDS, MOST_STEMS = 4, 2.5, 5000
+LEAST_DOCUMENTS, LEAST_SHARE, LEAST_ODDS, MOST_STEMS = 4, 0.01, 2.5, 5000
 
 
 def compose(*machines: dict) -> dict:
@@ -166,7 +166,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Gramm
     odds = (F.log((F.col("toxic") + 0.1) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1)))
     found = (kept.mapInPandas(beginnings, "stem string, clean long, toxic long")
              .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
+             .where(F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * totals[1])).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
              .orderBy(F.desc(F.col("toxic") * F.col("odds")), F.desc(F.length("stem")), "stem").limit(MOST_STEMS))
     stems: dict[str, float] = {}
     for stem, weight in found.select("stem", "odds").toLocalIterator():
