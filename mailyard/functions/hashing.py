@@ -14,10 +14,10 @@ def md5_prefix_int(text: Column) -> Column:
 def row_digest(*cols: Column) -> Column:
     """A 128-bit digest of a row's values; equal rows (NULL equal to NULL) give equal digests.
 
-    Two 64-bit xxHash chains over the values, started from different seeds, hash
-    nested arrays and structs without serializing them. The pair stands in for the
-    full row as a grouping key: among 10^12 distinct rows the chance that any two
-    share a digest is about 10^-15.
+    The values are written out as one JSON text that keeps NULL fields and the borders of
+    arrays, so a value in another column or array is another row. Two 64-bit hashes of
+    that text, from different seeds, stand in for the row as a grouping key.
     """
-    return F.struct(F.xxhash64(F.lit(0x5EED0001), *cols).alias("h1"),
-                    F.xxhash64(F.lit(0x5EED0002), *cols).alias("h2"))
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.struct(F.xxhash64(F.lit(0x5EED0001), text).alias("h1"),
+                    F.xxhash64(F.lit(0x5EED0002), text).alias("h2"))

@@ -12,9 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# An ISO-8601 instant: date, 'T', time with optional fraction, and 'Z' or a numeric offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def instant(text: Column) -> Column:
-    """ISO-8601 text as a timestamp instant; NULL for '', NULL or unparseable text."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text with date, time and zone as a timestamp instant; NULL for any other text.
+
+    A text without a date or a zone names no instant: it would depend on the day of the
+    run or on the session's time zone.
+    """
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
 _MICROS_PER_HOUR = 3_600_000_000

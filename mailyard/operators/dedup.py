@@ -1,9 +1,8 @@
 """Event identity and deduplication of re-delivered events.
 
 Two landed rows are the same event when they are equal in every column except
-their file lineage (source_uri, line_no, arrived_at). The identity is a SHA-256
-digest of those columns, so the shuffle carries a 64-character key instead of
-the whole row, and partial aggregation collapses copies before the shuffle: a
+their file lineage (source_uri, line_no, arrived_at). The identity is a 128-bit hash
+of those columns, so the shuffle carries a short key instead of the whole row, and partial aggregation collapses copies before the shuffle: a
 group of copies however large costs one row per input partition.
 """
 
@@ -46,15 +45,6 @@ def dedup_report(raw: DataFrame) -> DataFrame:
                     F.col("f.event_type").alias("event_type"), "copies"))
 
 
-def distinct_events(raw: DataFrame) -> DataFrame:
-    """The earliest-landed copy of every distinct event, with all raw columns."""
-    keyed = with_identity(raw)
-    cols = raw.columns
-    return (keyed.groupBy("event_key")
-            .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), _first_landed()).alias("r"))
-            .select(*[F.col("r")[c].alias(c) for c in cols]))
-
-
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Per lower-cased event type: rows, distinct events, exact repeats and re-delivered events."""
     keyed = with_identity(raw).withColumn("event_class", F.lower("eventType"))

@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions import addresses, times
 from mailyard.operators.conform import conform
 from mailyard.plans.engagement import campaign_tag
+from mailyard.session import shared_dir
 
 CATEGORICAL = ("account", "campaign", "send_hour", "domain")
+BUCKETS = 1024
 
 
 def message_examples(raw: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def message_examples(raw: DataFrame) -> DataFrame:
     return (per.where(F.col("delivered") > 0).select(
         "message_id", "account", "campaign", "opened", "complained",
         times.utc_hour(F.col("send_time")).cast("string").alias("send_hour"),
-        addresses.domain(F.element_at(F.col("to"), 1)).alias("domain"),
+        addresses.domain(F.get(F.col("to"), F.lit(0))).alias("domain"),
         F.coalesce(F.size("to"), F.lit(0)).cast("double").alias("n_recipients")))
 
 
@@ -46,17 +47,28 @@ def is_held_out() -> F.Column:
 
 
 def train_and_score(examples: DataFrame, label: F.Column, reg: float = 0.01) -> DataFrame:
-    """Fit a logistic regression on the non-held-out examples; score the held-out ones."""
-    data = examples.withColumn("label", label.cast("int")).fillna("(none)", list(CATEGORICAL))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                                outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["n_recipients"],
-                                  outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50))
-    model = Pipeline(stages=stages).fit(data.where(~is_held_out()))
-    scored = model.transform(data.where(is_held_out()))
-    return scored.select("message_id", "label", vector_to_array("probability")[1].alias("score"))
+    """Fit a logistic regression on the non-held-out examples; score the held-out ones.
+
+    Each categorical value falls into one of BUCKETS by a hash, so no list of values is
+    gathered. Scores come from the fitted weights with built-in functions.
+    """
+    shared_dir(examples.sparkSession)
+    buckets = [F.pmod(F.xxhash64(F.lit(c), F.coalesce(F.col(c), F.lit("(none)"))), F.lit(BUCKETS)).cast("double").alias(f"{c}_ix")
+               for c in CATEGORICAL]
+    data = examples.select("message_id", label.cast("int").alias("label"), "n_recipients", *buckets).checkpoint()
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
+                            handleInvalid="keep", dropLast=False)
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["n_recipients"], outputCol="features")
+    regression = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
+    encoded, _, fitted = Pipeline(stages=[encoder, assembler, regression]).fit(data.where(~is_held_out())).stages
+    weights, at = fitted.coefficients.toArray().tolist(), 0
+    total = F.lit(fitted.intercept) + F.lit(weights[-1]) * F.col("n_recipients")
+    for c, size in zip(CATEGORICAL, encoded.categorySizes, strict=True):
+        # A bucket that no training example fell into has no weight.
+        known = F.array(*[F.lit(w) for w in weights[at : at + size]])
+        total += F.coalesce(F.get(known, F.col(f"{c}_ix").cast("int")), F.lit(0.0))
+        at += size + 1
+    return data.where(is_held_out()).select("message_id", "label", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def area_under_roc(scored: DataFrame) -> float:

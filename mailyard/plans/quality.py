@@ -10,16 +10,13 @@ from mailyard.functions import times, uri
 from mailyard.operators.conform import conform, effective_time, with_payload
 from mailyard.schema import CANONICAL_EVENT_TYPES, EVENT_CLASSES, SLOT_ORDER, TIMED_CLASSES
 
-# An ISO-8601 instant: date, 'T', time with optional fraction, and 'Z' or a numeric offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
-
 # Validation rules in report order.
 RULES = ("type_null", "type_unknown", "type_case", "payload_missing", "payload_wrong_slot",
          "message_id_null", "time_absent", "time_null", "time_junk", "subtype_absent")
 
 
 def is_iso_instant(text):
-    return text.rlike(ISO_INSTANT) & times.instant(text).isNotNull()
+    return times.instant(text).isNotNull()
 
 
 def validation_report(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from mailyard.functions.hashing import row_digest
+from mailyard.functions.times import instant
 from mailyard.operators.components import connected_components
 from mailyard.operators.percentiles import nearest_rank, order_bucket
 from mailyard.operators.sequence import sequence_within
@@ -124,3 +126,21 @@ def test_click_attribution_counts_like_pairs(spark):
         inside = [ot for m, ot in opens if m == mid and ct - dt.timedelta(hours=1) <= ot <= ct]
         want.append((mid, ct, len(inside), max(inside) if inside else None))
     assert got == sorted(want)
+
+
+def test_a_chain_of_a_thousand_nodes_is_one_component(spark):
+    edges = spark.range(999).selectExpr("id as src", "id + 1 as dst")
+    found = connected_components(edges).collect()
+    assert len(found) == 1000 and {r.component for r in found} == {0}
+
+
+def test_row_digest_tells_moved_values_apart(spark):
+    rows = [(None, "x", ["a"], ["b"]), ("x", None, ["a"], ["b"]), ("x", None, ["a", "b"], []), ("x", None, [], ["a", "b"])]
+    df = spark.createDataFrame(rows, "one string, two string, `to` array<string>, `from` array<string>")
+    assert df.select(row_digest(*[F.col(c) for c in df.columns]).alias("d")).distinct().count() == 4
+
+
+def test_only_full_instants_parse(spark):
+    texts = ["2024-03-10T10:00:00Z", "2024-03-10T12:00:00+02:00", "2024", "2024-03-10", "10:00:00", "T10:00", "2024-03-10T10:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_timestamp(instant(F.col("t"))).alias("s"))
+    assert [r.s for r in df.collect()] == [1710064800, 1710064800] + [None] * 7
