@@ -5,7 +5,6 @@ leave execution to the caller's action.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -330,10 +329,10 @@ def daily_partition_rewrite(spark: SparkSession, tables_dir: str, day: str = "20
     return spark.read.parquet(output).where(F.col("event_day") == F.to_date(F.lit(day)))
 
 
-def save_requests_if_absent(spark: SparkSession, tables_dir: str, table: str | None = None,
+def save_requests_if_absent(spark: SparkSession, tables_dir: str, table: str = "ses_requests",
                             path: str | None = None) -> DataFrame:
-    """The message-grain stand-in requests stored once; a second run leaves the table as it is."""
-    table = table or f"ses_requests_{uuid.uuid4().hex[:12]}"
+    """The message-grain stand-in requests stored once; a second run, and a run that finds the
+    table there already, leave it as it is."""
     path = path or session.fresh_dir(spark, table)
     requests = R.derive_requests(conformed_events(spark, tables_dir), "message")
     for _ in range(2):

@@ -81,3 +81,9 @@ def test_write_events_picks_the_sink(spark):
         assert "jdbc_url" in str(exc)
     else:
         raise AssertionError("a JDBC write without settings must be refused")
+
+
+def test_stored_requests_stay_when_the_table_exists(spark, sf0001):
+    spark.sql("DROP TABLE IF EXISTS ses_requests_kept")
+    spark.range(3).write.saveAsTable("ses_requests_kept")
+    assert jobs.save_requests_if_absent(spark, sf0001, "ses_requests_kept").count() == 3
