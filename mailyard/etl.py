@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +31,18 @@ class BatchResult:
     left_out: dict[str, int] = field(default_factory=dict)
 
 
+def readable(raw: DataFrame) -> DataFrame:
+    """Raw records without those that the file reader could not read in full."""
+    return raw.where(F.col(CORRUPT_COLUMN).isNull()) if CORRUPT_COLUMN in raw.columns else raw
+
+
+def unusable(raw: DataFrame, slot: str | None = None) -> Column:
+    """True for raw records that cannot be conformed."""
+    payload = F.col(slot) if slot else P.slot_of_class(F.lower(F.col("eventType")))
+    no_payload = payload.isNull()
+    return no_payload | F.col(CORRUPT_COLUMN).isNotNull() if CORRUPT_COLUMN in raw.columns else no_payload
+
+
 def quarantined(raw: DataFrame, slot: str | None = None) -> DataFrame:
     """Raw records that cannot be conformed, with the reason and their file."""
     df = with_payload(raw, slot)
@@ -56,19 +67,16 @@ def conform_and_write(raw: DataFrame, output: str, *, quarantine: str | None = N
     written per class and left out per class folder during that same write.
 
     With a quarantine folder, records that cannot be conformed are written there with a
-    reason; the raw input is persisted so that the second write does not read it again.
+    reason. Only when the first write met such records is the input read again for them.
     """
     observed_in = Observation("left_out")
-    source = raw.persist(StorageLevel.MEMORY_AND_DISK) if quarantine is not None else raw
-    try:
-        counted = source.observe(observed_in, *left_out_counters(source, slot))
-        written = files.write_conformed(conform(counted, slot=slot, etl_time=etl_time), output, mode=mode)
-        if quarantine is not None:
-            quarantined(source, slot).write.mode(mode).partitionBy("reason").json(quarantine)
-    finally:
-        if quarantine is not None:
-            source.unpersist()
-    return BatchResult(written=written, left_out=dict(observed_in.get))
+    bad = F.count_if(unusable(raw, slot)).alias("bad")
+    counted = raw.observe(observed_in, bad, *left_out_counters(raw, slot))
+    written = files.write_conformed(conform(readable(counted), slot=slot, etl_time=etl_time), output, mode=mode)
+    left_out = dict(observed_in.get)
+    if left_out.pop("bad") and quarantine is not None:
+        quarantined(raw, slot).write.mode(mode).partitionBy("reason").json(quarantine)
+    return BatchResult(written=written, left_out=left_out)
 
 
 def run_batch(spark: SparkSession, input_path: str, output: str, *, quarantine: str | None = None,

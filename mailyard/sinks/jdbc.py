@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailyard.streaming.upserts import query_id
+
 BATCH_COLUMN = "etl_batch_id"
 
 
@@ -35,23 +37,25 @@ def stream_to_jdbc(stream: DataFrame, url: str, table: str, properties: Mapping[
                    checkpoint: str, trigger: Mapping[str, object] | None = None):
     """Write each micro-batch to the table once, surviving restarts.
 
-    Every row carries its micro-batch id. A batch replayed after a restart is skipped
-    when the table already holds that id. Each batch is written as one partition, in one
+    Every row carries the streaming query's id, which its checkpoint keeps, with its
+    micro-batch id. A batch replayed after a restart is skipped when the table already holds
+    both; a query with a new checkpoint has a new id, so none of its batches is skipped. Each batch is written as one partition, in one
     transaction, so a batch is either wholly present or absent.
     """
     props = dict(properties)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch_key = f"{query_id(batch)}/{batch_id}"
         try:
             seen = (read_jdbc(spark, url, table, props)
-                    .where(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0)
+                    .where(F.col(BATCH_COLUMN) == batch_key).limit(1).count() > 0)
         except Exception as exc:  # the table does not exist before the first batch
             if "not exist" not in str(exc).lower() and "not found" not in str(exc).lower():
                 raise
             seen = False
         if not seen:
-            write_jdbc(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).coalesce(1), url, table, props)
+            write_jdbc(batch.withColumn(BATCH_COLUMN, F.lit(batch_key)).coalesce(1), url, table, props)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

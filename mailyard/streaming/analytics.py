@@ -1,17 +1,14 @@
 """Streaming analytics over raw landed events.
 
 Every function takes raw events (the landed-events columns) as a streaming or a
-batch DataFrame and returns the same transformation for either, so a bounded run
-can be closed with the batch form of the very same code (see runner.drain).
+batch DataFrame and gives the same result for either, so a backfill can run as a batch.
 Event time is the effective time: payload time, else the envelope send time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -108,47 +105,19 @@ def _sessions_batch(ev: DataFrame) -> DataFrame:
                       "opens", "clicks")
 
 
-# First-seen deduplication keeps per event the arrival time of its first copy, for
-# this long after it (in arrival time), then forgets it.
-DEDUP_RETENTION = dt.timedelta(days=7)
-
-DEDUP_OUTPUT = T.StructType([
-    T.StructField("message_id", T.StringType()), T.StructField("event_type", T.StringType()),
-    T.StructField("event_data", T.StringType()), T.StructField("first_arrival", T.TimestampType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("first_arrival", T.TimestampType())])
-
-
-def _first_seen(key, batches, state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = None
-    for pdf in batches:
-        row = pdf.loc[pdf["arrived_at"].idxmin()]
-        if first is None or row["arrived_at"] < first["arrived_at"]:
-            first = row
-    if first is None or state.exists:
-        return
-    arrived = pd.Timestamp(first["arrived_at"])
-    state.update((arrived.to_pydatetime(),))
-    state.setTimeoutTimestamp(int((arrived + DEDUP_RETENTION).timestamp() * 1000))
-    yield pd.DataFrame({"message_id": [first["message_id"]], "event_type": [first["event_type"]],
-                        "event_data": [first["event_data"]], "first_arrival": [arrived]})
-
+def first_seen_events(raw: DataFrame, retention: str = "7 days", watermark: str = "1 hour") -> DataFrame:
+    """One row per distinct event, with the arrival time of its first copy.
 
-def first_seen_events(raw: DataFrame, retention: str = "7 days") -> DataFrame:
-    """One row per distinct event, at its first copy's arrival; later copies are dropped.
-
-    State per event lasts `retention` of arrival time (the watermark on arrived_at).
-    Within one micro-batch the earliest-arrived copy wins, and files are read in
-    arrival order, so the row kept is the earliest-landed copy.
+    Copies that land within `retention` of each other fall into one session window of
+    arrival time, whose state is one row per event. The row comes out when no further copy
+    can join it, `retention` after the last one; files may land `watermark` out of order.
     """
     keyed = raw.select(event_identity(raw).alias("event_key"), F.col("mail.messageId").alias("message_id"),
                        F.col("eventType").alias("event_type"), P.first_filled_slot().alias("event_data"),
-                       "arrived_at").withWatermark("arrived_at", retention)
-    return keyed.groupBy("event_key").applyInPandasWithState(
-        _first_seen, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+                       "arrived_at").withWatermark("arrived_at", watermark)
+    first = F.min(F.struct("arrived_at", "message_id", "event_type", "event_data"))
+    return (keyed.groupBy("event_key", F.session_window("arrived_at", retention)).agg(first.alias("f"))
+            .select("f.message_id", "f.event_type", "f.event_data", F.col("f.arrived_at").alias("first_arrival")))
 
 
 # Thresholds of the account health alerts.
@@ -190,23 +159,35 @@ def health_alerts(rates: DataFrame, min_volume: int = MIN_VOLUME, bounce_limit:
             .select("account", "day", F.col("a.kind").alias("kind"), F.col("a.rate").alias("rate")))
 
 
-def journey_changes(raw: DataFrame) -> DataFrame:
-    """Running message journeys: emitted in update mode, one changed row per message per batch."""
+def journey_partials(raw: DataFrame) -> DataFrame:
+    """Journey of each message over the given events alone."""
     c = conform(raw).select("message_id", "to", "event_class", effective_time().alias("t"))
     counts = [F.count_if(F.col("event_class") == CLASS_OF_COUNT[n]).alias(n) for n in JOURNEY_COUNTS]
     return c.groupBy("message_id").agg(F.max("to").alias("recipient"), F.max("t").alias("completion_time"),
                                        *counts)
 
 
-def status_changes(raw: DataFrame) -> DataFrame:
-    """Running latest status per message: the class of its latest event, ties by priority."""
+def journeys_combined(partials: DataFrame) -> DataFrame:
+    """Partial journeys of the same message added up."""
+    return partials.groupBy("message_id").agg(
+        F.max("recipient").alias("recipient"), F.max("completion_time").alias("completion_time"),
+        *[F.sum(n).alias(n) for n in JOURNEY_COUNTS])
+
+
+def status_partials(raw: DataFrame) -> DataFrame:
+    """Latest event of each message over the given events alone; ties go by priority."""
     c = conform(raw).where(F.col("message_id").isNotNull())
-    t = effective_time()
     prio = F.lit(len(STATUS_PRIORITY)) - _rank(F.col("event_class"), STATUS_PRIORITY)
-    rows = c.select("message_id", "event_class", t.alias("t"), prio.alias("prio")).where(F.col("t").isNotNull())
-    return rows.groupBy("message_id").agg(
-        F.max_by("event_class", F.struct("t", "prio")).alias("status"),
-        F.max("t").alias("status_time"), F.count(F.lit(1)).alias("events"))
+    rows = c.select("message_id", F.struct(effective_time().alias("t"), prio.alias("prio"), "event_class").alias("e"))
+    return (rows.where(F.col("e.t").isNotNull()).groupBy("message_id")
+            .agg(F.max("e").alias("latest"), F.count(F.lit(1)).alias("events")))
+
+
+def statuses_combined(partials: DataFrame) -> DataFrame:
+    """Each message's status: the class of the latest event among its partial statuses."""
+    return (partials.groupBy("message_id").agg(F.max("latest").alias("l"), F.sum("events").alias("events"))
+            .select("message_id", F.col("l.event_class").alias("status"), F.col("l.t").alias("status_time"),
+                    "events"))
 
 
 def _distinct_timed(raw: DataFrame, event_class: str, time_name: str, watermark: str) -> DataFrame:
@@ -226,8 +207,10 @@ def click_open_attribution(raw: DataFrame, watermark: str = WATERMARK) -> DataFr
     """Per distinct click: distinct opens of the same message in the hour up to the click,
     and the latest of them.
 
-    Neither form builds click-open pairs. A stream keeps, per message, the open times
-    that a pending or future click can still need, and the clicks not yet final; a click
+    Neither form builds click-open pairs. A stream keeps, per message and hour, the open times
+    that a pending or future click can still need, and the clicks not yet final. A click is
+    looked up in its own hour, and an open goes to its own hour and the next, so the state of
+    a message with very many events stays that of two hours. A click
     is emitted once the event-time watermark passes it (no earlier open can arrive any
     more), its opens found by a sorted search (see _attribute_clicks). A batch counts
     with running sums over each message's ordered events (see _attribution_by_counting).
@@ -243,7 +226,9 @@ def click_open_attribution(raw: DataFrame, watermark: str = WATERMARK) -> DataFr
               .unionByName(opens.select("message_id", F.col("open_time").alias("t"),
                                         F.lit(False).alias("is_click"),
                                         F.lit(0).cast("long").alias("k1"), F.lit(0).cast("long").alias("k2"))))
-    return events.groupBy("message_id").applyInPandasWithState(
+    hour = F.floor(F.unix_micros("t") / F.lit(_HOUR_US))
+    hours = F.when(F.col("is_click"), F.array(hour)).otherwise(F.array(hour, hour + F.lit(1)))
+    return events.withColumn("hour", F.explode(hours)).groupBy("message_id", "hour").applyInPandasWithState(
         _attribute_clicks, ATTRIBUTION_OUTPUT, ATTRIBUTION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -346,19 +331,19 @@ def _attribution_by_counting(raw: DataFrame) -> DataFrame:
         F.when(n > 0, F.col("latest")).alias("last_open"))
 
 
-def watermark_drops(raw: DataFrame, batch: Column, delay_s: int = 3600) -> DataFrame:
-    """Events an event-time aggregate with a `delay_s` watermark drops as late, when the
-    stream's micro-batches are given by `batch` (ordered; for example the arrival day).
+def events_in_time(raw: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """File and line of every event that an hourly aggregate with this watermark counts.
 
-    Batch b runs with watermark = latest event time of batches before b minus the delay;
-    a row at or before that watermark is dropped.
+    On a stream, an event whose hour the watermark has passed is dropped and never comes out.
     """
-    ev = timed_events(raw, carry=("source_uri", "line_no", "arrived_at")).withColumn("batch", batch)
-    # One row per micro-batch: a small table, ordered in one partition.
-    per_batch = ev.groupBy("batch").agg(F.max("event_time").alias("max_t"))
-    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", F.timestamp_micros(
-        F.unix_micros(F.max("max_t").over(w)) - F.lit(delay_s * 1_000_000)).alias("watermark"))
-    return (ev.join(marks, "batch").where(F.col("event_time") <= F.col("watermark"))
-            .select("source_uri", "line_no", "event_class", "event_time", "arrived_at", "batch", "watermark",
-                    ((F.unix_micros("watermark") - F.unix_micros("event_time")) / 1_000_000).alias("behind_s")))
+    ev = (timed_events(raw, carry=("source_uri", "line_no")).select("source_uri", "line_no", "event_time")
+          .withWatermark("event_time", watermark))
+    return (ev.groupBy(F.window("event_time", "1 hour"), "source_uri", "line_no").agg(F.count(F.lit(1)).alias("n"))
+            .select("source_uri", "line_no"))
+
+
+def events_dropped(raw: DataFrame, in_time: DataFrame) -> DataFrame:
+    """Events with an event time that `in_time`, the output of a finished stream, lacks."""
+    ev = timed_events(raw, carry=("source_uri", "line_no", "arrived_at"))
+    return (ev.join(in_time, ["source_uri", "line_no"], "left_anti")
+            .select("source_uri", "line_no", "event_class", "message_id", "event_time", "arrived_at"))

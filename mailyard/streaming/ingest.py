@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mailyard.etl import quarantined
+from mailyard.etl import quarantined, readable
 from mailyard.operators.conform import conform
 from mailyard.sinks import files
 from mailyard.sources.json_files import read_event_files
@@ -35,7 +35,7 @@ def start_ingest(spark: SparkSession, input_path: str, output: str, checkpoint:
     trig = dict(trigger or DEFAULT_TRIGGER)
     raw = read_event_files(spark, input_path, streaming=True, file_uri=file_uri,
                            max_files_per_trigger=max_files_per_trigger)
-    conformed = files.with_hour_partitions(conform(raw))
+    conformed = files.with_hour_partitions(conform(readable(raw)))
     if extra_columns:
         conformed = conformed.withColumns(dict(extra_columns))
     queries = [

@@ -1,16 +1,13 @@
-"""Running streaming queries to a file sink, and closing a bounded run.
-
-An append-mode aggregation emits a window once the watermark passes its end. A run
-over a bounded input (trigger availableNow, as in backfills and tests) therefore
-ends with the windows after the final watermark still open. `drain` adds exactly
-those, computed with the same transformation applied to the input as a batch, so
-the appended windows plus the drained ones form the result over the whole input.
-A stream that runs until stopped never drains.
+"""Running streaming queries to a file sink.
+
+An append-mode aggregation emits a window once the watermark passes its end. A run over
+the files at hand (trigger availableNow, the default) ends with the last windows still
+open; a later run from the same checkpoint emits them when newer events have landed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -41,15 +38,3 @@ def run_append(stream: DataFrame, output: str, checkpoint: str, **kwargs) -> Str
     q = start_append(stream, output, checkpoint, **kwargs)
     q.awaitTermination()
     return q
-
-
-def drain(appended: DataFrame, batch_result: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Appended rows plus the rows of `batch_result` whose key the query never appended.
-
-    Rows of an append-mode query are final once written, so any key missing from the
-    output belongs to a window (or session, or group) still open when the input ended.
-    Keys compare NULL-safely: a NULL account is a group like any other.
-    """
-    cond = [batch_result[k].eqNullSafe(appended[k]) for k in keys]
-    still_open = batch_result.join(appended.select(*keys), cond, "left_anti")
-    return appended.unionByName(still_open)

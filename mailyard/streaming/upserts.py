@@ -1,41 +1,49 @@
-"""Keyed tables kept current from a stream: upserts as a changelog of row versions.
-
-A streaming aggregation in update mode emits, per micro-batch, the new full value
-of every key the batch changed; its state store carries the combination (counts
-added, times and recipients combined, a later status kept over an earlier one).
-Each micro-batch is written as one changelog folder named by its batch id, so a
-batch replayed after a restart replaces its own folder instead of adding rows
-twice. The current table is the latest version of each key.
+"""Keyed tables kept current from a stream, without streaming state.
+
+Each micro-batch is reduced to one partial row per key (counts, latest time, latest
+status) and written as a folder of its own; the current table is the partials combined
+per key. Nothing is held in memory for keys that no longer change, and a late batch
+cannot overwrite a later value, because partials combine in any order.
+
+A batch's folder is named by the streaming query's id, which its checkpoint keeps, and by
+the batch id: a batch replayed after a restart replaces its own folder, and a query with a
+new checkpoint adds to the table instead of overwriting it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+WRITER_COLUMN = "writer"
 BATCH_COLUMN = "batch_id"
 
 
-def start_upserts(changes: DataFrame, table_path: str, checkpoint: str, *,
-                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
-    """Write each micro-batch's changed rows as changelog folder batch_id=<id>."""
+def query_id(batch: DataFrame) -> str:
+    """Id of the streaming query that a foreachBatch function runs in; it outlives restarts."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("not called from a streaming query")
+    return found
+
+
+def start_upserts(events: DataFrame, partials: Callable[[DataFrame], DataFrame], table_path: str,
+                  checkpoint: str, *, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Write `partials` of each micro-batch of `events` as one folder of the table."""
     root = table_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+        folder = f"{root}/{WRITER_COLUMN}={query_id(batch)}/{BATCH_COLUMN}={batch_id}"
+        partials(batch).write.mode("overwrite").parquet(folder)
 
-    return (changes.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (events.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**dict(trigger or {"availableNow": True})).start())
 
 
-def current_rows(spark: SparkSession, table_path: str, key: Sequence[str]) -> DataFrame:
-    """The latest version of every key in the changelog."""
-    changes = spark.read.parquet(table_path)
-    cols = [c for c in changes.columns if c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH_COLUMN))
-    return (changes.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key)])
-            .agg(latest.alias("r")).select(*[F.col("r")[c].alias(c) for c in cols]))
+def current_rows(spark: SparkSession, table_path: str,
+                 combined: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table as of the last batch: its partials, combined per key."""
+    return combined(spark.read.parquet(table_path).drop(WRITER_COLUMN, BATCH_COLUMN))

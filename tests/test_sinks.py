@@ -87,3 +87,23 @@ def test_stored_requests_stay_when_the_table_exists(spark, sf0001):
     spark.sql("DROP TABLE IF EXISTS ses_requests_kept")
     spark.range(3).write.saveAsTable("ses_requests_kept")
     assert jobs.save_requests_if_absent(spark, sf0001, "ses_requests_kept").count() == 3
+
+
+def test_bad_lines_are_quarantined_and_never_conformed(spark):
+    from mailyard.sources.lines import quarantine_lines
+    good = '{"eventType":"Open","mail":{"messageId":"m"},"open":{"a": [1, 2]}}'
+    # Made-up lines, each with the reason it must be set aside for (none for good ones).
+    cases = [(good, None), (good + "\r", None), (good + " ", None), (good + " tail", "malformed"),
+             (good + good, "malformed"), (f"[{good}]", "malformed"), ("5", "malformed"), (" \r", "empty"), ("", "empty"),
+             ('{"mail":{},"open":{}}', "no_event_type"), ('{"eventType":"Open","mail":{}}', "no_payload"),
+             ('{"eventType":"Open","mail":5,"open":{}}', "malformed")]
+    lines = spark.createDataFrame([(f"s3a://b/inbox/open/{i}.json", 1, None, line) for i, (line, _) in enumerate(cases)],
+                                  "source_uri string, line_no int, arrived_at timestamp, line string")
+    got = {r.source_uri: r.reason for r in quarantine_lines(lines).collect()}
+    assert got == {f"s3a://b/inbox/open/{i}.json": reason for i, (_, reason) in enumerate(cases) if reason}
+
+    root = _fresh()
+    spark.createDataFrame([(good,), (cases[-1][0],)], "line string").write.text(f"{root}/landing")
+    result = etl.run_batch(spark, f"{root}/landing", f"{root}/out", quarantine=f"{root}/bad")
+    assert result.written["records"] == 1
+    assert [r.reason for r in spark.read.json(f"{root}/bad").collect()] == ["malformed"]

@@ -3,8 +3,10 @@ reads only the new files."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mailyard import etl
 from mailyard.sinks import files
-from mailyard.streaming import ingest
+from mailyard.streaming import analytics, ingest, runner, upserts
+from tests.rows import MAIL_EVENTS, event, rows_frame
 
 # Made-up raw event lines for the test, one bad line among them.
 def _line(kind, mid, payload):
@@ -58,36 +61,68 @@ def test_stream_equals_batch_and_resumes(spark):
     assert _rows(files.read_conformed(spark, batch_out)) == _rows(second)
 
 
-def test_streamed_click_attribution_equals_batch_counting(spark):
-    import datetime as dt
-    import random
+def _landing_parts(spark, parts, run):
+    """Land each part of made-up events as Parquet and run the stream over what has landed."""
+    root = tempfile.mkdtemp(prefix="run-parts-", dir="/tmp")
+    for rows in parts:
+        rows_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run(runner.stream_table(spark, f"{root}/landing", MAIL_EVENTS), root)
+    return root
+
+
+def _appended(spark, parts, fn):
+    root = _landing_parts(spark, parts, lambda stream, r: runner.run_append(fn(stream), f"{r}/out", f"{r}/ck"))
+    return spark.read.parquet(f"{root}/out")
+
 
-    from mailyard.streaming import analytics, runner
-    from tests.rows import MAIL_EVENTS, event, rows_frame
+def _at(kind, when, mid="m", n=0, arrived=None):
+    text = when.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+    return event(kind, f'{{"timestamp":"{text}","n":{n}}}', mid, line_no=n, arrived=arrived or when)
 
+
+BASE = dt.datetime(2024, 1, 1, 10, 0)
+# Made-up events long after all others: they close every window and stay open themselves.
+CLOSING = [_at(kind, dt.datetime(2100, 1, 1), "closing", n) for n, kind in enumerate(("Delivery", "Open", "Click"))]
+
+
+def test_streamed_click_attribution_equals_batch_counting(spark):
     rng = random.Random(5)
-    base = dt.datetime(2024, 1, 1, 10, 0)
     rows = []
-    # Twenty days of events landing in time order, so the 7-day watermark finalises
-    # early clicks inside the stream and leaves the last week to the drain.
     for i in range(300):
-        t = base + dt.timedelta(days=i // 15, seconds=rng.randint(0, 6 * 3600))
-        kind = "Open" if rng.random() < 0.6 else "Click"
-        text = t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
-        rows.append(event(kind, f'{{"timestamp":"{text}","n":{i}}}', "hot" if i % 3 else f"m{i % 5}",
-                          line_no=i, arrived=t + dt.timedelta(minutes=rng.randint(0, 90))))
-    landing = os.path.join(tempfile.mkdtemp(prefix="run-attr-", dir="/tmp"), "landing")
-    df = rows_frame(spark, rows).withColumn("part", F.floor(F.col("line_no") / 60))
-    for p in range(5):
-        part = df.where(F.col("part") == p).drop("part").coalesce(1)
-        part.write.parquet(os.path.join(landing, f"batch={p}"))
-        for f in os.listdir(os.path.join(landing, f"batch={p}")):
-            os.utime(os.path.join(landing, f"batch={p}", f), (1_700_000_000 + p * 100,) * 2)
-    stream = runner.stream_table(spark, landing, MAIL_EVENTS, max_files_per_trigger=1)
-    batch = spark.read.option("recursiveFileLookup", "true").schema(MAIL_EVENTS).parquet(landing)
-    out = os.path.join(os.path.dirname(landing), "out")
-    runner.run_append(analytics.click_open_attribution(stream), out, os.path.join(os.path.dirname(landing), "ck"))
-    final = runner.drain(spark.read.parquet(out), analytics.click_open_attribution(batch), ["click_key"])
-    want = analytics.click_open_attribution(batch)
-    assert Counter(tuple(r) for r in final.collect()) == Counter(tuple(r) for r in want.collect())
-    assert spark.read.parquet(out).count() > 0
+        t = BASE + dt.timedelta(days=i // 15, seconds=rng.randint(0, 6 * 3600))
+        rows.append(_at("Open" if rng.random() < 0.6 else "Click", t, "hot" if i % 3 else f"m{i % 5}", i))
+    got = _appended(spark, [rows[:150], rows[150:], CLOSING], analytics.click_open_attribution)
+    want = analytics.click_open_attribution(rows_frame(spark, rows))
+    assert got.count() > 0
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_windows_come_out_of_the_stream_itself(spark):
+    rows = [_at("Open", BASE + dt.timedelta(minutes=20 * i), n=i) for i in range(6)]
+    got = _appended(spark, [rows[:3], rows[3:], CLOSING], analytics.hourly_class_counts)
+    assert {(r.window_start, r.events) for r in got.collect()} == {(BASE, 3), (BASE + dt.timedelta(hours=1), 3)}
+
+
+def test_first_copy_of_an_event_is_kept(spark):
+    copies = [event("Open", "{}", "m", line_no=i, arrived=BASE + dt.timedelta(days=i)) for i in range(3)]
+    got = _appended(spark, [[copies[1], copies[0]], copies[2:], CLOSING], analytics.first_seen_events)
+    assert [(r.message_id, r.first_arrival) for r in got.collect()] == [("m", BASE)]
+
+
+def test_only_events_behind_the_watermark_are_reported_as_dropped(spark):
+    first = [_at("Open", BASE + dt.timedelta(hours=10), n=1)]
+    second = [_at("Open", BASE, n=2), _at("Open", BASE + dt.timedelta(hours=9, minutes=30), n=3)]
+    in_time = _appended(spark, [first, second, CLOSING], analytics.events_in_time)
+    dropped = analytics.events_dropped(rows_frame(spark, first + second), in_time)
+    assert [r.line_no for r in dropped.collect()] == [2]
+
+
+def test_upserts_under_a_new_checkpoint_lose_nothing(spark):
+    table = tempfile.mkdtemp(prefix="run-upserts-", dir="/tmp") + "/table"
+    for n in range(2):
+        rows = [_at("Open", BASE + dt.timedelta(hours=n)), _at("Click", BASE, f"m{n}")]
+        _landing_parts(spark, [rows], lambda stream, root: upserts.start_upserts(
+            stream, analytics.journey_partials, table, f"{root}/ck").awaitTermination())
+    got = upserts.current_rows(spark, table, analytics.journeys_combined)
+    assert {(r.message_id, r.opened, r.clicked, r.completion_time) for r in got.collect()} == {
+        ("m", 2, 0, BASE + dt.timedelta(hours=1)), ("m0", 0, 1, BASE), ("m1", 0, 1, BASE)}
