@@ -234,7 +234,8 @@ def without_repeats(docs: DataFrame, least_words: int = 50) -> DataFrame:
     where there is one, counts the characters of the new text.
     """
     shared_dir(docs.sparkSession)
-    joined = _with_chains(docs, "left")
+    # Both halves of the result read the same shuffled rows, since both leave out rows without doc_id.
+    joined = _with_chains(docs.where("doc_id is not null"), "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -249,7 +250,8 @@ def without_repeats(docs: DataFrame, least_words: int = 50) -> DataFrame:
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)
            if "n_chars" in docs.columns else None}
     changed = shorter.select(*[new.get(c, F.col("__row")[c]).alias(c) for c in docs.columns])
-    return joined.where("__chains is null").select(*docs.columns).unionByName(changed)
+    same = joined.where("__chains is null").select(*docs.columns)
+    return same.unionByName(changed).unionByName(docs.where("doc_id is null"))
 
 
 def _pieces(batch: pd.DataFrame, least_words: int) -> Iterator[tuple[int, list]]:
