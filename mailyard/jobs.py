@@ -15,7 +15,8 @@ from mailyard.operators import conform as C
 from mailyard.operators import dedup
 from mailyard.operators import journey as J
 from mailyard.operators import requests as R
-from mailyard.plans import engagement, envelope, funnel, models, quality, reputation, sampling, threads, volume
+from mailyard.plans import (engagement, envelope, funnel, models, quality, recipients, reputation, sampling, threads,
+                            volume)
 from mailyard.sinks import files
 from mailyard.sinks import tables as sink_tables
 from mailyard.sources import lines, tables
@@ -380,3 +381,26 @@ def repeat_bouncers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subject_line_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered, opened and clicked messages and open rate per account and subject line."""
     return engagement.subject_line_performance(conformed_events(spark, tables_dir))
+
+
+# Recipients.
+
+def recipient_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every address of every send request."""
+    return recipients.recipient_outcomes(tables.send_requests(spark, tables_dir), conformed_events(spark, tables_dir))
+
+
+def requests_after_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send requests to addresses that had already hard-bounced or complained."""
+    return recipients.requests_after_suppression(tables.send_requests(spark, tables_dir),
+                                                 conformed_events(spark, tables_dir))
+
+
+def pseudonymous_events(spark: SparkSession, tables_dir: str, secret: str = "example-secret") -> DataFrame:
+    """Conformed events with stable tokens in place of recipient addresses."""
+    return recipients.pseudonymous_events(conformed_events(spark, tables_dir), secret)
+
+
+def journey_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose history lacks an event that must have happened."""
+    return quality.journey_gaps(J.message_journey(conformed_events(spark, tables_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailyard.functions import payload as P
 from mailyard.functions import times, uri
 from mailyard.operators.conform import conform, effective_time, with_payload
-from mailyard.schema import CANONICAL_EVENT_TYPES, EVENT_CLASSES, SLOT_ORDER, TIMED_CLASSES
+from mailyard.schema import CANONICAL_EVENT_TYPES, EVENT_CLASSES, JOURNEY_COUNTS, SLOT_ORDER, TIMED_CLASSES
 
 # Validation rules in report order.
 RULES = ("type_null", "type_unknown", "type_case", "payload_missing", "payload_wrong_slot",
@@ -101,3 +101,14 @@ def null_message_ids(raw: DataFrame) -> DataFrame:
             .groupBy(uri.class_folder(F.col("source_uri")).alias("folder"),
                      F.col("eventType").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def journey_gaps(journeys: DataFrame) -> DataFrame:
+    """Steps that a message must have taken but no event reports: a sign of lost event files."""
+    others = [F.col(c) for c in JOURNEY_COUNTS if c != "sent"]
+    gaps = F.array_compact(F.array(
+        F.when(F.col("sent") == 0, "send"),
+        F.when((F.col("delivered") == 0) & (F.col("opened") + F.col("clicked") > 0), "delivery"),
+        F.when((F.col("sent") > 0) & (sum(others[1:], others[0]) == 0), "outcome")))
+    return (journeys.where(F.col("message_id").isNotNull())
+            .select("message_id", F.explode(gaps).alias("missing"), F.col("completion_time").alias("last_event")))
