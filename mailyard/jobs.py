@@ -358,6 +358,12 @@ def message_thread_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return threads.message_thread_components(tables.mail_events(spark, tables_dir))
 
 
+def thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest reply chain and duration of every conversation thread, support desk included."""
+    return threads.thread_depth(tables.mail_events(spark, tables_dir).unionByName(
+        tables.desk_mail_events(spark, tables_dir)))
+
+
 def sampled_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1% stratified random sample of conformed events per class."""
     return sampling.sampled_event_audit(tables.mail_events(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 MAIL_EVENTS = "mail_events"
 MAIL_EVENT_LINES = "mail_event_lines"
 SEND_REQUESTS = "send_requests"
+DESK_MAIL_EVENTS = "desk_mail_events"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,3 +39,8 @@ def mail_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def send_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The application's send requests."""
     return read_table(spark, tables_dir, SEND_REQUESTS)
+
+
+def desk_mail_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events of a support desk's conversations, in the columns of mail_events."""
+    return read_table(spark, tables_dir, DESK_MAIL_EVENTS)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 Each `<name>.sql` file is one query over views named after the stored tables
-(mail_events, mail_event_lines, send_requests). Shared row sets are written once
+(mail_events, mail_event_lines, send_requests, desk_mail_events). Shared row sets are written once
 as `_<name>.sql` fragments and placed in front of a query as WITH clauses by
 `reference_sql`, in the order a query lists them in its first-line comment
 `-- uses: a, b`. A fragment reads its input table through the placeholder

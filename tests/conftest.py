@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("mail_events", "mail_event_lines", "send_requests")
+TABLES = ("mail_events", "mail_event_lines", "send_requests", "desk_mail_events")
 
 
 def data_root() -> str:

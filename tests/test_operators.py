@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.hashing import row_digest
 from mailyard.functions.times import instant
+from mailyard.operators.chains import chain_lengths
 from mailyard.operators.components import connected_components
 from mailyard.operators.percentiles import nearest_rank, order_bucket
 from mailyard.operators.sequence import sequence_within
 from mailyard.plans.sampling import sampled_event_audit
+from mailyard.plans.threads import thread_depth
 from tests.rows import event, rows_frame
 
 
@@ -144,3 +146,26 @@ def test_only_full_instants_parse(spark):
     texts = ["2024-03-10T10:00:00Z", "2024-03-10T12:00:00+02:00", "2024", "2024-03-10", "10:00:00", "T10:00", "2024-03-10T10:00:00", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_timestamp(instant(F.col("t"))).alias("s"))
     assert [r.s for r in df.collect()] == [1710064800, 1710064800] + [None] * 7
+
+
+def test_chain_lengths_reach_the_start_of_long_and_wide_trees(spark):
+    links = [(i, i - 1) for i in range(1, 500)] + [(1000 + i, 250) for i in range(300)]
+    got = {r.node: r.length for r in chain_lengths(spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert got == {i: i for i in range(1, 500)} | {1000 + i: 251 for i in range(300)}
+    assert chain_lengths(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_thread_depth_follows_the_latest_earlier_message(spark):
+    def at(minute):
+        return f"2024-01-01T10:{minute:02d}:00.000Z"
+
+    # Made-up messages: c answers b and a, d names a later message, e has no readable time.
+    rows = [event("Send", "{}", "a", send_time=at(0)),
+            event("Send", "{}", "b", send_time=at(1), headers=[("In-Reply-To", "<h-a>")]),
+            event("Send", "{}", "c", send_time=at(2), headers=[("in-reply-to", "<h-b>"), ("References", "<h-a>")]),
+            event("Send", "{}", "d", send_time=at(0), headers=[("References", "<h-c>")]),
+            event("Send", "{}", "e", send_time="soon", headers=[("References", "<h-c>")]),
+            event("Send", "{}", "x", send_time=at(5), headers=[("References", "<h-y>")]),
+            event("Send", "{}", "y", send_time=at(5)), event("Send", "{}", "alone", send_time=at(5))]
+    got = {r.thread_id: (r.thread_size, r.depth, r.span_s) for r in thread_depth(rows_frame(spark, rows * 2)).collect()}
+    assert got == {"a": (5, 2, 120.0), "x": (2, 0, None)}

@@ -9,7 +9,7 @@ import pytest
 from mailyard import jobs
 
 WRITES = {"sink_json_roundtrip", "etl_all_classes", "processed_counts", "daily_partition_rewrite",
-          "save_requests_if_absent", "message_thread_components", "open_propensity_model",
+          "save_requests_if_absent", "message_thread_components", "thread_depth", "open_propensity_model",
           "complaint_risk_model"}
 READ_ONLY = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == "mailyard.jobs" and n not in WRITES and n != "conformed_events")
