@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailyard import etl, jobs
 from mailyard.operators.conform import conform
-from mailyard.sinks import files, tables as sink_tables
+from mailyard.sinks import compaction, files, tables as sink_tables
 from tests.compare import normalized
 from tests.rows import event, golden_events, rows_frame
 
@@ -107,3 +108,27 @@ def test_bad_lines_are_quarantined_and_never_conformed(spark):
     result = etl.run_batch(spark, f"{root}/landing", f"{root}/out", quarantine=f"{root}/bad")
     assert result.written["records"] == 1
     assert [r.reason for r in spark.read.json(f"{root}/bad").collect()] == ["malformed"]
+
+
+def test_compaction_keeps_every_row_in_as_few_files_as_the_target_allows(spark):
+    root = _fresh()
+    for load in range(6):
+        # Class a holds most rows; some rows have no class, and every load repeats a row.
+        rows = spark.range(4000).select(F.lit(load).alias("load"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                        F.when(F.col("id") > 50, "a").when(F.col("id") > 5, "b").alias("class"))
+        rows.unionByName(rows.limit(1)).coalesce(2).write.mode("append").partitionBy("class").parquet(f"{root}/old")
+    old = spark.read.parquet(f"{root}/old")
+    sizes = {r["class"]: r.bytes for r in compaction.folder_files(old, "class").collect()}
+    target = sizes["a"] // 3 + 1
+    compact = compaction.compact_files(spark, f"{root}/old", f"{root}/new", "class", target)
+    new = spark.read.parquet(compact)
+    assert old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+    for r in compaction.folder_files(new, "class").collect():
+        assert r.files == -(-r.bytes // target)
+    report = {r["class"]: (r.rows, r.files_before) for r in
+              compaction.compaction_report(spark, f"{root}/old", compact, "class").collect()}
+    stored = {name: len(glob.glob(f"{root}/old/class={folder}/*.parquet"))
+              for name, folder in (("a", "a"), ("b", "b"), (None, "__HIVE_DEFAULT_PARTITION__"))}
+    assert report == {"a": (6 * 3949, stored["a"]), "b": (6 * 45, stored["b"]), None: (6 * 7, stored[None])}
+    again = compaction.compact_files(spark, compact, f"{root}/again", "class", target)
+    assert again == compact and not os.path.exists(f"{root}/again")
