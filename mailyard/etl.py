@@ -9,7 +9,7 @@ input is read once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,25 +53,28 @@ def quarantined(raw: DataFrame, slot: str | None = None) -> DataFrame:
             .select("source_uri", "arrived_at", "reason", text.alias("record")))
 
 
-def left_out_counters(raw: DataFrame, slot: str | None = None) -> list[Column]:
+def left_out_counters(raw: DataFrame, slot: str | None = None,
+                      roots: Sequence[str] = uri.ROOT_FOLDERS) -> list[Column]:
     """Aggregates counting, per class folder, the rows that have no payload to conform."""
     payload = F.col(slot) if slot else P.slot_of_class(F.lower(F.col("eventType")))
-    folder = uri.class_folder(F.col("source_uri"))
+    folder = uri.class_folder(F.col("source_uri"), roots)
     return [F.count_if(payload.isNull() & (folder == c)).alias(c) for c in EVENT_CLASSES]
 
 
 def conform_and_write(raw: DataFrame, output: str, *, quarantine: str | None = None,
                       slot: str | None = None, mode: str = "append",
-                      etl_time: Column | None = None) -> BatchResult:
+                      etl_time: Column | None = None,
+                      roots: Sequence[str] = uri.ROOT_FOLDERS) -> BatchResult:
     """Conform raw events, write them partitioned by class and hour, and count what was
     written per class and left out per class folder during that same write.
 
     With a quarantine folder, records that cannot be conformed are written there with a
     reason. Only when the first write met such records is the input read again for them.
+    `roots` names the folders that hold class folders, for the counts of rows left out.
     """
     observed_in = Observation("left_out")
     bad = F.count_if(unusable(raw, slot)).alias("bad")
-    counted = raw.observe(observed_in, bad, *left_out_counters(raw, slot))
+    counted = raw.observe(observed_in, bad, *left_out_counters(raw, slot, roots))
     written = files.write_conformed(conform(readable(counted), slot=slot, etl_time=etl_time), output, mode=mode)
     left_out = dict(observed_in.get)
     if left_out.pop("bad") and quarantine is not None:
@@ -81,20 +84,21 @@ def conform_and_write(raw: DataFrame, output: str, *, quarantine: str | None = N
 
 def run_batch(spark: SparkSession, input_path: str, output: str, *, quarantine: str | None = None,
               file_uri: Callable[[Column], Column] | None = None, nested_only: bool = False,
-              mode: str = "append") -> BatchResult:
+              mode: str = "append", roots: Sequence[str] = uri.ROOT_FOLDERS) -> BatchResult:
     """Read every raw event file below input_path (subfolders included), conform all
     classes in one scan and write them partitioned by class and hour."""
-    raw = read_event_files(spark, input_path, file_uri=file_uri, nested_only=nested_only)
-    return conform_and_write(raw, output, quarantine=quarantine, mode=mode)
+    raw = read_event_files(spark, input_path, file_uri=file_uri, nested_only=nested_only, roots=roots)
+    return conform_and_write(raw, output, quarantine=quarantine, mode=mode, roots=roots)
 
 
 def process_class(spark: SparkSession, input_root: str, event_class: str, output: str, *,
-                  file_uri: Callable[[Column], Column] | None = None, mode: str = "append") -> BatchResult:
+                  file_uri: Callable[[Column], Column] | None = None, mode: str = "append",
+                  roots: Sequence[str] = uri.ROOT_FOLDERS) -> BatchResult:
     """Conform the files of one class folder, taking every payload from that class's slot."""
     if event_class not in EVENT_CLASSES:
         raise ValueError(f"unknown event class {event_class!r}")
     raw = read_event_files(spark, f"{input_root.rstrip('/')}/{event_class}", file_uri=file_uri)
-    return conform_and_write(raw, output, slot=event_class, mode=mode)
+    return conform_and_write(raw, output, slot=event_class, mode=mode, roots=roots)
 
 
 def counts_table(spark: SparkSession, result: BatchResult) -> DataFrame:
@@ -105,7 +109,6 @@ def counts_table(spark: SparkSession, result: BatchResult) -> DataFrame:
     return spark.createDataFrame(rows, "event_class string, records bigint, left_out bigint")
 
 
-def class_folder_rows(raw: DataFrame, event_class: str) -> DataFrame:
+def class_folder_rows(raw: DataFrame, event_class: str, roots: Sequence[str] = uri.ROOT_FOLDERS) -> DataFrame:
     """Rows of files below the folder /<event_class>/ after the root, subfolders included."""
-    return raw.where(uri.class_folder(F.col("source_uri")) == event_class)
-
+    return raw.where(uri.class_folder(F.col("source_uri"), roots) == event_class)

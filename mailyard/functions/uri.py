@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,17 +28,19 @@ def scheme(uri: Column) -> Column:
     return F.substring_index(uri, ":", 1)
 
 
-# Folder names that hold the class folders of landed event files.
-_ROOT_FOLDERS = ("landing", "inbox")
-_CLASS_FOLDER = r"/(?:" + "|".join(_ROOT_FOLDERS) + r")/([^/]+)/"
-_NESTED_FILE = r"/(?:" + "|".join(_ROOT_FOLDERS) + r")/[^/]+/.+/[^/]+$"
+# Folders that hold the class folders of landed event files, unless a caller names others.
+ROOT_FOLDERS = ("landing", "inbox")
+
+
+def _below_root(roots: Sequence[str], rest: str) -> str:
+    return "/(?:" + "|".join(re.escape(r.strip("/")) for r in roots) + ")" + rest
 
 
-def class_folder(uri: Column) -> Column:
+def class_folder(uri: Column, roots: Sequence[str] = ROOT_FOLDERS) -> Column:
     """The path segment after the root folder of landed files (the class folder)."""
-    return F.nullif(F.regexp_extract(uri, _CLASS_FOLDER, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(uri, _below_root(roots, "/([^/]+)/"), 1), F.lit(""))
 
 
-def is_nested(uri: Column) -> Column:
+def is_nested(uri: Column, roots: Sequence[str] = ROOT_FOLDERS) -> Column:
     """True when a folder sits between the class folder and the file name."""
-    return uri.rlike(_NESTED_FILE)
+    return uri.rlike(_below_root(roots, "/[^/]+/.+/[^/]+$"))

@@ -121,22 +121,28 @@ def funnel_by_send_hour(conformed: DataFrame) -> DataFrame:
 
 
 def weekly_cohort_engagement(conformed: DataFrame) -> DataFrame:
-    """Per cohort of first-delivery week (Monday, UTC) and week offset: recipients still opening."""
+    """Per cohort of first-delivery week (Monday, UTC) and week offset: recipients still opening.
+
+    One pass gives each address its first delivery week and the set of weeks it opened in,
+    which holds no more than one date per week of history.
+    """
     week = times.utc_week(F.col("completion_time"))
     rows = (conformed.where(F.col("event_class").isin("delivery", "open")
                             & F.col("completion_time").isNotNull())
             .select("event_class", week.alias("week"),
                     F.explode(addresses.normalized_set(F.col("to"))).alias("addr")))
-    cohorts = (rows.where(F.col("event_class") == "delivery").groupBy("addr")
-               .agg(F.min("week").alias("cohort_week")))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    opens = rows.where(F.col("event_class") == "open").select("addr", "week").distinct()
-    active = (opens.join(cohorts, "addr")
-              .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
-                      "addr")
-              .where(F.col("weeks_since") >= 0)
-              .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active")))
-    return active.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "cohort_size", "active")
+    people = (rows.groupBy("addr")
+              .agg(F.min(F.when(F.col("event_class") == "delivery", F.col("week"))).alias("cohort_week"),
+                   F.collect_set(F.when(F.col("event_class") == "open", F.col("week"))).alias("opened"))
+              .where(F.col("cohort_week").isNotNull()))
+    since = F.transform("opened", lambda w: (F.datediff(w, "cohort_week") / 7).cast("int"))
+    # Every address counts once for its cohort (no offset) and once for each week it opened in.
+    counted = (people.select("cohort_week", F.explode(F.concat(F.array(F.lit(None).cast("int")),
+                                                               F.filter(since, lambda n: n >= 0))).alias("weeks_since"))
+               .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active")))
+    size = F.max(F.when(F.col("weeks_since").isNull(), F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return (counted.select("cohort_week", "weeks_since", size.alias("cohort_size"), "active")
+            .where(F.col("weeks_since").isNotNull()))
 
 
 def message_timeline(conformed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ URI of its file and the file's modification time as its arrival time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from mailyard.schema import CORRUPT_COLUMN, RAW_EVENT_WITH_CORRUPT
 def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: bool = False,
                      recursive: bool = True, nested_only: bool = False,
                      file_uri: Callable[[Column], Column] | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     roots: Sequence[str] = uri.ROOT_FOLDERS) -> DataFrame:
     """Raw events of every JSON lines file below `path`, with source_uri and arrived_at.
 
     recursive: also read files in subfolders of the class folders (for example replay/),
@@ -28,6 +29,7 @@ def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: b
     nested_only: keep only files that sit in a subfolder below their class folder.
     file_uri: maps the file path as read to the URI recorded as source_uri (for example a
         mounted copy of an object store back to its bucket URI).
+    roots: names of the folders that hold class folders, by which nested_only tells depth.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (reader.schema(RAW_EVENT_WITH_CORRUPT)
@@ -43,7 +45,7 @@ def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: b
     df = df.select("*", source.alias("source_uri"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"))
     if nested_only:
-        df = df.where(uri.is_nested(F.col("source_uri")))
+        df = df.where(uri.is_nested(F.col("source_uri"), roots))
     return df
 
 

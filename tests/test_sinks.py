@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailyard import etl, jobs
 from mailyard.operators.conform import conform
 from mailyard.sinks import compaction, files, tables as sink_tables
+from mailyard.sources.json_files import read_event_files
 from tests.compare import normalized
 from tests.rows import event, golden_events, rows_frame
 
@@ -132,3 +133,16 @@ def test_compaction_keeps_every_row_in_as_few_files_as_the_target_allows(spark):
     assert report == {"a": (6 * 3949, stored["a"]), "b": (6 * 45, stored["b"]), None: (6 * 7, stored[None])}
     again = compaction.compact_files(spark, compact, f"{root}/again", "class", target)
     assert again == compact and not os.path.exists(f"{root}/again")
+
+
+def test_class_folders_below_a_root_of_any_name(spark):
+    root = _fresh()
+    # Made-up records: one opened message in the class folder, one in a subfolder, one without payload.
+    for folder, text in (("open", '{"eventType":"Open","mail":{"messageId":"m"},"open":{}}'),
+                         ("open/again", '{"eventType":"Open","mail":{"messageId":"n"},"open":{}}'),
+                         ("click", '{"eventType":"Click","mail":{"messageId":"m"}}')):
+        spark.createDataFrame([(text,)], "line string").write.text(f"{root}/mail.in/{folder}")
+    result = etl.run_batch(spark, f"{root}/mail.in", f"{root}/out", roots=["mail.in"])
+    assert result.written["open"] == 2 and result.left_out["click"] == 1
+    nested = read_event_files(spark, f"{root}/mail.in", nested_only=True, roots=["mail.in"])
+    assert [r.mail.messageId for r in nested.collect()] == ["n"]
