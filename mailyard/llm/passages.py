@@ -6,8 +6,9 @@
    it. A passage in very many documents gives one match per document, not one per pair.
 3. The matches of a document are chained in order with gap costs; a Fenwick tree over
    the places in the earlier document gives the best chain to extend.
-4. Chains are aligned word by word: from both ends of a chain the texts are followed
-   over small edits, which gives the exact borders of fuzzy passages.
+4. Chains are aligned word by word: from a seed on both sides the texts are followed over
+   small edits, which gives the exact borders of fuzzy passages. Where a larger difference
+   stops this, it starts again at the chain's next seed.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ MARGIN = 64
 EDIT_WORDS, SYNC_WORDS = 8, 3
 #: Shorter aligned pieces are chance.
 LEAST_PIECE = 20
-_CHAINS = "array<struct<first_doc_id: long, start: int, end: int, first_start: int, first_end: int, from_word: int, words: binary>>"
+_CHAINS = "array<struct<first_doc_id: long, places: binary, from_word: int, words: binary>>"
 
 
 def _window_extreme(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -63,8 +64,8 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return grams[at], owner[at], at - ends[owner[at]]
 
 
-def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
-    """(first, last) match of every chain of two or more matches that grow on both sides.
+def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
+    """The matches of every chain of two or more matches that grow on both sides.
 
     Matches must be sorted by `here`, then by falling `there`.
     """
@@ -92,11 +93,13 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
             j += j & -j
     used, found = [False] * n, []
     for last in sorted(range(n), key=total.__getitem__, reverse=True):
-        first, at = last, last
+        chain, at = [], last
         while at >= 0 and not used[at]:
-            used[at], first, at = True, at, before[at]
-        if first != last:
-            found.append((first, last))
+            used[at] = True
+            chain.append(at)
+            at = before[at]
+        if len(chain) > 1:
+            found.append(chain[::-1])
     return found
 
 
@@ -131,14 +134,13 @@ def aligned(words: np.ndarray, found: list) -> list[tuple[int, int, int]]:
     """(start, end, first_doc_id) of the pieces of a text that its chains prove to be copied."""
     pieces = []
     for c in found:
-        other = np.frombuffer(c["words"], dtype=np.uint64)
-        start, last = c["first_start"] - c["from_word"], c["first_end"] - c["from_word"]
-        low, high = max(0, c["start"] - MARGIN), c["end"] + MARGIN
-        ahead = c["start"] + follow(words[c["start"] : high], other[start:])
-        behind = c["end"] - follow(words[low : c["end"]][::-1], other[:last][::-1])
-        left = c["start"] - follow(words[low : c["start"]][::-1], other[:start][::-1])
-        right = c["end"] + follow(words[c["end"] : high], other[last:])
-        pieces += [(left, ahead, c["first_doc_id"]), (behind, right, c["first_doc_id"])]
+        other, done = np.frombuffer(c["words"], dtype=np.uint64), 0
+        for here, there in np.frombuffer(c["places"], dtype=np.int32).reshape(-1, 2).tolist():
+            if here + SEED_WORDS <= done:
+                continue
+            at = there - c["from_word"]
+            done = here + follow(words[here:], other[at:])
+            pieces.append((here - follow(words[:here][::-1], other[:at][::-1]), done, c["first_doc_id"]))
     return [p for p in pieces if p[1] - p[0] >= LEAST_PIECE]
 
 
@@ -177,15 +179,16 @@ def _with_chains(docs: DataFrame, how: str) -> DataFrame:
         here, there = group["place"].to_numpy(dtype=np.int64), group["there"].to_numpy(dtype=np.int64)
         order = np.lexsort((-there, here))
         here, there = here[order], there[order]
-        ends = np.array(chains(here, there), dtype=np.int64).reshape(-1, 2)
-        if not len(ends):
+        found = chains(here, there)
+        if not found:
             return None
+        places = np.stack([here, there], axis=1).astype(np.int32)
         return pd.DataFrame({"doc_id": group["doc_id"].iat[0], "first_doc_id": group["first_doc_id"].iat[0],
-                             "start": here[ends[:, 0]], "end": here[ends[:, 1]] + SEED_WORDS,
-                             "first_start": there[ends[:, 0]], "first_end": there[ends[:, 1]] + SEED_WORDS})
+                             "first_start": [there[c[0]] for c in found], "first_end": [there[c[-1]] + SEED_WORDS for c in found],
+                             "places": [places[c].tobytes() for c in found]})
 
     links = map_groups(matches, ["doc_id", "first_doc_id"], chained,
-                       "doc_id long, first_doc_id long, start int, end int, first_start int, first_end int").checkpoint()
+                       "doc_id long, first_doc_id long, first_start int, first_end int, places binary").checkpoint()
     wanted = links.groupBy("first_doc_id").agg(F.collect_set(F.struct("first_start", "first_end")).alias("spans"))
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +204,7 @@ def _with_chains(docs: DataFrame, how: str) -> DataFrame:
     slices = (texts.join(wanted, texts["doc_id"] == wanted["first_doc_id"]).select("first_doc_id", "spans", "text")
               .mapInPandas(cut_out, "first_doc_id long, first_start int, first_end int, from_word int, words binary"))
     per_doc = (links.join(slices, ["first_doc_id", "first_start", "first_end"]).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("first_doc_id", "start", "end", "first_start", "first_end", "from_word", "words"))
+               .agg(F.collect_list(F.struct("first_doc_id", "places", "from_word", "words"))
                     .cast(_CHAINS).alias("__chains")))
     return docs.join(per_doc.withColumnRenamed("doc_id", "__doc"), F.col("doc_id") == F.col("__doc"), how).drop("__doc")
 

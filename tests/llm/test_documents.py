@@ -77,6 +77,18 @@ def test_repeated_passages_have_exact_borders(spark):
     assert left == {i: t for i, t in enumerate(docs) if i != 2}
 
 
+def _named(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_passages_go_on_after_each_new_sentence(spark):
+    shared = _named("s", 500)
+    later = [*shared[:100], *_named("x", 12), *shared[100:400], *_named("y", 12), *shared[400:]]
+    docs = [" ".join(shared), " ".join(later)]
+    found = sorted(tuple(r) for r in repeated_passages(_frame(spark, docs)).collect())
+    assert found == [(1, 0, 100, 0), (1, 112, 412, 0), (1, 424, 524, 0)]
+
+
 def test_packing_is_gapless_and_close_to_the_least(spark, texts):
     from tokenizers import Tokenizer
 
