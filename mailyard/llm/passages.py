@@ -5,7 +5,8 @@
 2. Every seed is joined to its first place: the document with the smallest id that has
    it. A passage in very many documents gives one match per document, not one per pair.
 3. The matches of a document are chained in order with gap costs; a Fenwick tree over
-   the places in the earlier document gives the best chain to extend.
+   the places in the earlier document gives the best chain to extend. Finished chains are
+   split at large gaps.
 4. Chains are aligned word by word: from a seed on both sides the texts are followed over
    small edits, which gives the exact borders of fuzzy passages. Where a larger difference
    stops this, it starts again at the chain's next seed.
@@ -29,7 +30,8 @@ SEED_WORDS = 5
 WINDOW = 12
 #: What a matched seed adds to a chain, and what every word skipped on either side takes.
 SEED_WORTH, SKIP_COST = 10.0, 0.1
-#: Words beside a chain that the alignment may reach.
+#: Words beside a chain that the alignment may reach, without those that repeat earlier
+#: words of their document: a run of one line has seeds only where it begins.
 MARGIN = 64
 #: An edit skips up to so many words, after which so many must agree.
 EDIT_WORDS, SYNC_WORDS = 8, 3
@@ -65,7 +67,7 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
-    """The matches of every chain of two or more matches that grow on both sides.
+    """The matches of every chain of two or more matches that grow on both sides without a large gap.
 
     Matches must be sorted by `here`, then by falling `there`.
     """
@@ -75,7 +77,7 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     nothing = (float("-inf"), -1)
     best = [nothing] * (len(order) + 1)
     total, before = [0.0] * n, [-1] * n
-    place, here = (here + there).tolist(), here.tolist()
+    place = (here + there).tolist()
     for i in range(n):
         top, j = nothing, rank[i] - 1
         while j > 0:
@@ -83,7 +85,7 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
                 top = best[j]
             j &= j - 1
         total[i] = SEED_WORTH
-        if top[1] >= 0 and here[top[1]] < here[i] and (place[i] - place[top[1]]) * SKIP_COST <= SEED_WORTH:
+        if top[0] > SKIP_COST * place[i]:
             total[i] += top[0] - SKIP_COST * place[i]
             before[i] = top[1]
         mine, j = (total[i] + SKIP_COST * place[i], i), rank[i]
@@ -95,12 +97,25 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     for last in sorted(range(n), key=total.__getitem__, reverse=True):
         chain, at = [], last
         while at >= 0 and not used[at]:
+            if chain and (place[chain[-1]] - place[at]) * SKIP_COST > SEED_WORTH:
+                found.append(chain[::-1])
+                chain = []
             used[at] = True
             chain.append(at)
             at = before[at]
-        if len(chain) > 1:
-            found.append(chain[::-1])
-    return found
+        found.append(chain[::-1])
+    return [c for c in found if len(c) > 1]
+
+
+def surroundings(words: np.ndarray, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of a text, widened by MARGIN words on either side that begin no repeated shingle."""
+    grams, _ = shingle_hashes(words, np.array([0, len(words)]), SEED_WORDS)
+    new = np.flatnonzero(~pd.Series(grams).duplicated().to_numpy())
+    out = []
+    for start, end in spans:
+        low, high = np.searchsorted(new, start) - MARGIN, np.searchsorted(new, end) + MARGIN
+        out.append((int(new[low]) if low > 0 else 0, int(new[high]) if high < len(new) else len(words)))
+    return out
 
 
 #: Words to skip on either side after a difference, smallest edits first.
@@ -196,9 +211,11 @@ def _with_chains(docs: DataFrame, how: str) -> DataFrame:
             for part in text_groups(batch["text"].tolist()):
                 some = batch.iloc[part]
                 words, bounds = word_hashes(some["text"].tolist())
-                rows = [(doc, s["first_start"], s["first_end"], low - a, words[low : min(b, a + s["first_end"] + MARGIN)].tobytes())
-                        for doc, spans, a, b in zip(some["first_doc_id"], some["spans"], bounds[:-1], bounds[1:], strict=True)
-                        for s in spans for low in [max(a, a + s["first_start"] - MARGIN)]]
+                rows = []
+                for doc, spans, a, b in zip(some["first_doc_id"], some["spans"], bounds[:-1], bounds[1:], strict=True):
+                    spans = [(s["first_start"], s["first_end"]) for s in spans]
+                    rows += [(doc, *span, low, words[a + low : a + high].tobytes())
+                             for span, (low, high) in zip(spans, surroundings(words[a:b], spans), strict=True)]
                 yield pd.DataFrame(rows, columns=["first_doc_id", "first_start", "first_end", "from_word", "words"])
 
     slices = (texts.join(wanted, texts["doc_id"] == wanted["first_doc_id"]).select("first_doc_id", "spans", "text")

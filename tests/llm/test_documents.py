@@ -89,6 +89,15 @@ def test_passages_go_on_after_each_new_sentence(spark):
     assert found == [(1, 0, 100, 0), (1, 112, 412, 0), (1, 424, 524, 0)]
 
 
+def test_later_passages_and_runs_of_one_word_are_found(spark):
+    long, short, run = _named("l", 500), _named("s", 60), ["again"] * 300
+    docs = [[*long, *_named("a", 200), *short, *_named("b", 30)], [*long, *_named("c", 200), *short, *_named("d", 30)],
+            [*_named("e", 80), *run, *_named("f", 80), *run]]
+    docs.append(docs[2])
+    found = sorted(tuple(r) for r in repeated_passages(_frame(spark, [" ".join(d) for d in docs])).collect())
+    assert found == [(1, 0, 500, 0), (1, 700, 760, 0), (3, 0, 760, 2)]
+
+
 def test_packing_is_gapless_and_close_to_the_least(spark, texts):
     from tokenizers import Tokenizer
 
