@@ -1,9 +1,12 @@
 """Passages that documents share with earlier documents, found by collinear chaining.
 
 1. Seeds: in every window of 12 consecutive 5-word shingles the one with the smallest
-   hash is a seed, so any 16 equal words in two documents share one.
+   hash is a seed, so any 16 equal words in two documents share one. Long seeds are chosen
+   in the same way from 25-word shingles.
 2. Every seed is joined to its first place: the document with the smallest id that has
    it. A passage in very many documents gives one match per document, not one per pair.
+   Lines that are common on their own lead short seeds to many documents; long seeds lead
+   to one that holds the lines together.
 3. The matches of a document are chained in order with gap costs; a Fenwick tree over
    the places in the earlier document gives the best chain to extend. Finished chains are
    split at large gaps.
@@ -26,7 +29,7 @@ from mailyard.llm.frames import map_groups
 from mailyard.llm.words import shingle_hashes, text_groups, word_hashes, word_places
 from mailyard.session import shared_dir
 
-SEED_WORDS = 5
+SEED_WORDS, LONG_SEED_WORDS = 5, 25
 WINDOW = 12
 #: What a matched seed adds to a chain, and what every word skipped on either side takes.
 SEED_WORTH, SKIP_COST = 10.0, 0.1
@@ -50,9 +53,9 @@ def _window_extreme(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:-rest], x[rest:]) if rest else x
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, text number, first word) of the seeds of texts whose word hashes lie between bounds."""
-    grams, ends = shingle_hashes(words, bounds, SEED_WORDS)
+def seeds(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, text number, first word) of the seeds of `size` words of texts whose word hashes lie between bounds."""
+    grams, ends = shingle_hashes(words, bounds, size)
     if len(grams) < WINDOW:
         return grams[:0], np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(ends))
@@ -179,16 +182,28 @@ def _with_chains(docs: DataFrame, how: str) -> DataFrame:
         for batch in batches:
             for part in text_groups(batch["text"].tolist()):
                 some = batch.iloc[part]
-                seed, owner, place = seeds(*word_hashes(some["text"].tolist()))
-                rows = pd.DataFrame({"seed": seed.view(np.int64), "doc_id": some["doc_id"].to_numpy()[owner], "place": place})
-                yield rows.assign(again=rows.duplicated(["seed", "doc_id"]))
-
-    found = texts.mapInPandas(seeded, "seed long, doc_id long, place int, again boolean")
+                words, bounds = word_hashes(some["text"].tolist())
+                for size in (SEED_WORDS, LONG_SEED_WORDS):
+                    seed, owner, place = seeds(words, bounds, size)
+                    # The lowest bit tells long seeds from short ones.
+                    seed = (seed.view(np.int64) & ~1) | int(size == LONG_SEED_WORDS)
+                    rows = pd.DataFrame({"seed": seed, "doc_id": some["doc_id"].to_numpy()[owner], "place": place})
+                    # Places of a seed that its document has already are stored as -1 - place.
+                    yield rows.assign(place=np.where(rows.duplicated(["seed", "doc_id"]), -1 - place, place))
+
+    # Both uses of the seeds read all their columns, so that they share one exchange.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (texts.mapInPandas(seeded, "seed long, doc_id long, place int").where("seed is not null and doc_id is not null")
+             .repartition(partitions, "seed"))
     first = (found.groupBy("seed").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
-                                       F.min_by("place", F.when(~F.col("again"), F.col("doc_id"))).alias("there"))
+                                       F.min_by("place", F.when(F.col("place") >= 0, F.col("doc_id"))).alias("there"))
              .where(F.col("last") > F.col("first_doc_id")).drop("last"))
+    # A long seed matches with its first and with its last words, so that it makes a chain on its own.
+    step = F.explode(F.when(F.col("seed").bitwiseAND(1) == 1, F.array(F.lit(0), F.lit(LONG_SEED_WORDS - SEED_WORDS)))
+                     .otherwise(F.array(F.lit(0))))
     matches = (found.join(first, "seed").where(F.col("doc_id") > F.col("first_doc_id"))
-               .select("doc_id", "first_doc_id", "place", "there"))
+               .select("doc_id", "first_doc_id", F.greatest("place", -1 - F.col("place")).alias("place"), "there", step.alias("step"))
+               .select("doc_id", "first_doc_id", (F.col("place") + F.col("step")).alias("place"), (F.col("there") + F.col("step")).alias("there")))
 
     def chained(group: pd.DataFrame) -> pd.DataFrame | None:
         here, there = group["place"].to_numpy(dtype=np.int64), group["there"].to_numpy(dtype=np.int64)
