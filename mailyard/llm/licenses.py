@@ -24,6 +24,8 @@ LICENSES = (
     ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl-3", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2-1", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
+    ("agpl", "affero", r"(?:gnu )?affero general public license"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("gpl-3", "gnu", r"gnu (?:general public license|gpl)(?: version| v)? ?3(?: 0)?"),
     ("gpl-2", "gnu", r"gnu (?:general public license|gpl)(?: version| v)? ?2(?: 0)?"),
     ("gpl", "gnu", r"gnu (?:general public license|gpl)"),
@@ -68,27 +70,72 @@ LICENSES = (
     ("bsl-1-1", "business", r"business source license(?: version)?(?: 1 1)?"),
     ("sspl-1", "server", r"server side public license(?: version| v)?(?: 1)?"),
     ("elastic-2", "elastic", r"elastic license(?: version)?(?: 2(?: 0)?)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl", "gpl", r"gpl"),
+    ("cddl-1", "cddl", r"cddl(?: 1 [01])?"),
+    ("boost-1", "bsl", r"bsl 1 0"),
+    ("bsl-1-1", "busl", r"busl 1 1"),
+    ("ofl-1-1", "ofl", r"ofl(?: 1 1)?"),
+    ("ms-pl", "ms", r"ms pl"),
+)
+
+# Short names with a version, which name a license without any words around them. A star stands for any ending.
+SHORT = (
+    ("agpl-3", "agpl*", r"(?:gnu )?agpl(?: version| ?v)? ?3(?: 0)?"),
+    ("lgpl-3", "lgpl*", r"(?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?"),
+    ("lgpl-2-1", "lgpl*", r"(?:gnu )?lgpl(?: version| ?v)? ?2 1"),
+    ("lgpl-2", "lgpl*", r"(?:gnu )?lgpl(?: version| ?v)? ?2(?: 0)?"),
+    ("gpl-3", "gpl*", r"(?:gnu )?gpl(?: version| ?v)? ?3(?: 0)?"),
+    ("gpl-2", "gpl*", r"(?:gnu )?gpl(?: version| ?v)? ?2(?: 0)?"),
+    ("mpl-2", "mpl*", r"mpl(?: version| ?v)? ?2(?: 0)?"),
+    ("mpl-1-1", "mpl*", r"mpl(?: version| ?v)? ?1 1"),
+    ("epl-2", "epl*", r"epl(?: version| ?v)? ?2(?: 0)?"),
+    ("epl-1", "epl*", r"epl(?: version| ?v)? ?1(?: 0)?"),
+)
+
+_BSD = "redistribution and use in source and binary forms"
+_GNU = "under the terms of the gnu {}general public license as published by the free software foundation(?: either)? version {}"
+# Sentences of the license texts themselves.
+TEXTS = (
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-4-clause", "redistribution", _BSD + r" .{0,1500}?all advertising materials .{0,600}?(?:neither the name|may not be used to endorse)"),
+    ("bsd-3-clause", "redistribution", _BSD + r" .{0,1500}?(?:neither the name|may not be used to endorse)"),
+    ("bsd-2-clause", "redistribution", _BSD + r" .{0,900}?in binary form must reproduce"),
+    ("bsd", "redistribution", _BSD),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("agpl-3", "affero", _GNU.format("affero ", "3")),
+    ("lgpl-3", "lesser", _GNU.format("lesser ", "3")),
+    ("lgpl-2-1", "lesser", _GNU.format("lesser ", "2 1")),
+    ("gpl-3", "gnu", _GNU.format("", "3")),
+    ("gpl-2", "gnu", _GNU.format("", "2")),
 )
 
 # How notices name a license, most telling first: the pattern around the name, and how sure it makes us.
 FORMS = (
-    (r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?(?:\w+ ){0,2}?NAME(?: licen[cs]e)?", 1.0),
+    (r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?(?:(?!and |or )\w+ ){0,2}?NAME(?: licen[cs]e)?", 1.0),
     (r"spdx license identifier NAME", 1.0),
     (r"(?:subject to|governed by|covered by|under)(?: the)?(?: terms of the)? NAME(?: licen[cs]e)?", 0.9),
     (r"(?:license|licence) NAME", 0.8),
-    (r"NAME licen[cs]ed?", 0.7),
+    (r"NAME licen[cs]e[ds]?", 0.7),
 )
 
 #: Words without which no rule can match.
-_GATE = r" (?:licen[cs]e[ds]?|unlicense|under|subject|governed|covered|spdx) "
+_GATE = (r" (?:licen[cs]e[ds]?|unlicense|under|subject|governed|covered|spdx|hereby|redistribution|unencumbered"
+         r"|(?:[al]?g|m|e)pl(?:v?[123])?) ")
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def rules() -> list[dict]:
-    """Every form of every license, in order of priority: label, keyword, pattern and confidence."""
-    return [{"label": label, "keyword": f" {keyword} ", "pattern": f"(?<= ){form.replace('NAME', name)}(?= )", "sure": sure}
-            for form, sure in FORMS for label, keyword, name in LICENSES]
+    """License texts, every form of every license and short names, in order of priority: label, keyword, pattern and confidence."""
+    found = [(*text, 1.0) for text in TEXTS]
+    found += [(label, keyword, form.replace("NAME", name), sure) for form, sure in FORMS for label, keyword, name in LICENSES + SHORT]
+    found += [(*name, 0.6) for name in SHORT]
+    return [{"label": label, "keyword": f" {keyword} ".replace("* ", ""), "pattern": f"(?<= ){pattern}(?= )", "sure": sure}
+            for label, keyword, pattern, sure in found]
 
 
 def _words(spaced: Column) -> Column:

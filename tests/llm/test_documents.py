@@ -160,6 +160,17 @@ def test_license_places_match_brute_force(spark):
     assert rows[7].labels == "apache-2,bsd-3-clause" and rows[6].labels == "gpl-3" and rows[2].labels == ""
 
 
+def test_short_license_names_and_license_texts(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted. Redistributions in binary form must reproduce it."
+    wanted = {
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2", "Licensed under the GPL v3": "gpl-3", "GNU GPLv3": "gpl-3", "LGPL-2.1": "lgpl-2-1",
+        "MPL-2.0": "mpl-2", "Dual licensed under the MIT and GPL licenses": "gpl,mit", bsd: "bsd-2-clause", f"{bsd} Neither the name of": "bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this": "mit", "a sample of people": "",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3": "lgpl-3"}
+    rows = license_notices(_frame(spark, list(wanted))).collect()
+    assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted
+
+
 def test_toxicity_learns_without_held_out_rows(spark):
     rng = random.Random(6)
     docs, labels = [], []
