@@ -1,12 +1,12 @@
 """Visible text of web pages with the layout that a reader sees.
 
 A tree builder keeps the stack of open elements: it closes what a new tag implies closed
-(a paragraph before a block, a list item before the next, cells and rows of a table) and
-ignores end tags of elements that are not open. Elements that a browser does not show are
-left out with all they hold. Blocks are set apart by line breaks, paragraphs and headings by
-an empty line, list items get a bullet or number and are indented by depth, and the cells
-of a table are aligned in columns. A table with long or many-lined cells lays out a page;
-its cells become blocks.
+(a paragraph before a block, a list item before the next, cells and rows of a table, the
+head before anything that cannot stand in it) and ignores end tags of elements that are
+not open. Elements that a browser does not show are left out with all they hold. Blocks are
+set apart by line breaks, paragraphs and headings by an empty line, list items get a bullet
+or number and are indented by depth, and the cells of a table are aligned in columns. A
+table with long or many-lined cells lays out a page; its cells become blocks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist select".split())
+# All that can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = PARAGRAPHS | frozenset("address article aside body caption dd details dialog div dt fieldset figcaption footer form header hr "
                                 "html legend li main menu nav option search section summary tbody td tfoot th thead tr".split())
@@ -67,6 +69,8 @@ class _Tree(HTMLParser):
         self.pre = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self.open[-1:] == ["head"]:
+            self._close()
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
         elif tag in BLOCKS and "p" in self.open[-6:]:
@@ -106,6 +110,8 @@ class _Tree(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1:] == ["head"] and data.strip(" \t\r\n\f"):
+            self._close()
         if self.hidden_from is not None:
             return
         flow = self.flows[-1]

@@ -193,6 +193,11 @@ def test_visible_text_keeps_layout(spark):
     assert [r.text for r in page_texts(spark.createDataFrame([(1, None), (2, "")], "page_id long, html string")).collect()] == ["", ""]
 
 
+@pytest.mark.parametrize("rest", ["<p>text", "text", "<img src=a>text", "</head>text", "<body>text"])
+def test_head_ends_without_its_end_tag(rest):
+    assert visible_text(f"<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p {{}}</style>{rest}") == "text"
+
+
 @pytest.mark.parametrize("work", [near_copies, repeated_passages, without_repeats, packed, shard_of, mixed, license_notices])
 def test_empty_tables_and_null_rows(spark, work):
     assert work(spark.createDataFrame([], SCHEMA)).count() == 0
