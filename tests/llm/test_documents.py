@@ -99,12 +99,13 @@ def test_later_passages_and_runs_of_one_word_are_found(spark):
 
 
 def test_passages_of_common_lines_are_found(spark):
-    lines = [_named(f"line{i}word", 15) for i in range(5)]
+    # With these words no short seed lies across two lines.
+    lines = [_named(f"line17{i}", 19) for i in "abc"]
     docs = [[*_named(f"a{i}x", 40), *line, *_named(f"b{i}x", 40)] for i, line in enumerate(lines)]
     whole = [w for line in lines for w in line]
     docs += [[*_named("c", 30), *whole, *_named("d", 30)], [*_named("e", 20), *whole, *_named("f", 20)]]
     found = [tuple(r) for r in repeated_passages(_frame(spark, [" ".join(d) for d in docs])).collect()]
-    assert found == [(6, 20, 95, 5)]
+    assert found == [(4, 20, 77, 3)]
 
 
 def test_packing_is_gapless_and_close_to_the_least(spark, texts):
