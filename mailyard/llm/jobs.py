@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyard.llm import cap_links, html_text, licenses, mixing, near_copies, packing, passages, shards, top_scores, toxicity
+from mailyard.llm import (cap_links, html_text, licenses, mixing, near_copies, packing, passages, personal_data, shards, top_scores,
+                          toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +71,8 @@ def toxic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose word pairs agree to 80% or more."""
     return near_copies.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    return personal_data.span_digests(personal_data.personal_data(_table(spark, tables_dir, "documents")))
