@@ -20,7 +20,7 @@ from mailyard.functions import uri
 from mailyard.operators.conform import conform, with_payload
 from mailyard.sinks import files
 from mailyard.sources.json_files import bad_record_reason, read_event_files
-from mailyard.schema import CORRUPT_COLUMN, EVENT_CLASSES
+from mailyard.schema import CORRUPT_COLUMN, EVENT_CLASSES, RAW_EVENT
 
 
 @dataclass
@@ -44,10 +44,15 @@ def unusable(raw: DataFrame, slot: str | None = None) -> Column:
 
 
 def quarantined(raw: DataFrame, slot: str | None = None) -> DataFrame:
-    """Raw records that cannot be conformed, with the reason and their file."""
+    """Raw records that cannot be conformed, with the reason and their file.
+
+    `record` is the whole line as it was read; rows of a stored table, which have no line,
+    are written out as JSON with all their event columns.
+    """
+    if CORRUPT_COLUMN not in raw.columns:
+        raw = raw.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
     df = with_payload(raw, slot)
-    text = F.coalesce(F.col(CORRUPT_COLUMN), F.to_json(F.struct(*[F.col(c) for c in raw.columns
-                                                                    if c in ("eventType", "mail")])))
+    text = F.col("line") if "line" in raw.columns else F.to_json(F.struct(*[f.name for f in RAW_EVENT.fields]))
     return (df.withColumn("reason", bad_record_reason(F.col("__payload")))
             .where(F.col("reason").isNotNull())
             .select("source_uri", "arrived_at", "reason", text.alias("record")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailyard import etl
 from mailyard.sinks import files
+from mailyard.sources import lines
 from mailyard.streaming import analytics, ingest, runner, upserts
 from tests.rows import MAIL_EVENTS, event, rows_frame
 
@@ -61,6 +62,37 @@ def test_stream_equals_batch_and_resumes(spark):
     assert _rows(files.read_conformed(spark, batch_out)) == _rows(second)
 
 
+# Made-up lines: records that can be conformed, and lines of every kind that can't.
+GOOD = ['{"eventType":"Open","mail":{"messageId":"m1"}, "open" : {"timestamp": "2024-01-01T10:05:00.000Z",  "n": 1.50, "x": "}\\u00e9"}}',
+        '{"note":{"click":{}},\r"eventType":"CLICK","click":{"a":[ 1, {"b":"\\""} ]},"mail":{"messageId":"m2"}}\r']
+BAD = {f"[{GOOD[0]}]": "malformed", f"{GOOD[0]} and more": "malformed", GOOD[0] + GOOD[0]: "malformed", '"text"': "malformed", "7": "malformed",
+       '{"eventType":"Open","open":{},"mail":7}': "malformed", '{"eventType":"Open","mail":{"mess': "malformed", "  ": "empty",
+       '{"open":{"a": 1}}': "no_event_type", '{"eventType":"Open", "click": {"a": 1}}': "no_payload", '{"eventType":"Other","open":{}}': "no_payload"}
+
+
+def test_batch_stream_and_line_quarantine_agree_on_records(spark):
+    root = tempfile.mkdtemp(prefix="run-strict-", dir="/tmp")
+    landing = f"{root}/landing"
+    os.makedirs(f"{landing}/open")
+    with open(f"{landing}/open/a.json", "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join([*GOOD, *BAD]) + "\n")
+    etl.run_batch(spark, landing, f"{root}/batch", quarantine=f"{root}/batch-bad")
+    ingest.await_all(ingest.start_ingest(spark, landing, f"{root}/stream", f"{root}/ck", quarantine=f"{root}/stream-bad"))
+    for way in ("batch", "stream"):
+        rows = {(r.event_class, r.message_id, r.event_data) for r in files.read_conformed(spark, f"{root}/{way}").collect()}
+        assert rows == {("open", "m1", '{"timestamp": "2024-01-01T10:05:00.000Z",  "n": 1.50, "x": "}\\u00e9"}'),
+                        ("click", "m2", '{"a":[ 1, {"b":"\\""} ]}')}
+        assert {r.record: r.reason for r in spark.read.json(f"{root}/{way}-bad").collect()} == BAD
+    stored = spark.createDataFrame([(line, "u", 1, None) for line in [*GOOD, *BAD]], "line string, source_uri string, line_no int, arrived_at timestamp")
+    assert {r.line: r.reason for r in lines.quarantine_lines(stored).collect()} == BAD
+
+
+def test_quarantined_rows_of_a_table_keep_their_payload(spark):
+    row = event("Open", '{"link":"x"}', "m1", slot="click")
+    kept = json.loads(etl.quarantined(rows_frame(spark, [row])).first().record)
+    assert kept["click"] == '{"link":"x"}' and kept["mail"]["messageId"] == "m1"
+
+
 def _landing_parts(spark, parts, run):
     """Land each part of made-up events as Parquet and run the stream over what has landed."""
     root = tempfile.mkdtemp(prefix="run-parts-", dir="/tmp")
