@@ -184,10 +184,13 @@ def status_partials(raw: DataFrame) -> DataFrame:
 
 
 def statuses_combined(partials: DataFrame) -> DataFrame:
-    """Each message's status: the class of the latest event among its partial statuses."""
-    return (partials.groupBy("message_id").agg(F.max("latest").alias("l"), F.sum("events").alias("events"))
-            .select("message_id", F.col("l.event_class").alias("status"), F.col("l.t").alias("status_time"),
-                    "events"))
+    """The latest event and the number of events of each message among its partial statuses."""
+    return partials.groupBy("message_id").agg(F.max("latest").alias("latest"), F.sum("events").alias("events"))
+
+
+def message_statuses(combined: DataFrame) -> DataFrame:
+    """Each message's status: the class of its latest event."""
+    return combined.select("message_id", F.col("latest.event_class").alias("status"), F.col("latest.t").alias("status_time"), "events")
 
 
 def _distinct_timed(raw: DataFrame, event_class: str, time_name: str, watermark: str) -> DataFrame:

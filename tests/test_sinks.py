@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mailyard import etl, jobs
 from mailyard.operators.conform import conform
-from mailyard.sinks import compaction, files, tables as sink_tables
+from mailyard.sinks import compaction, files, jdbc
+from mailyard.sinks import tables as sink_tables
 from mailyard.sources.json_files import read_event_files
 from tests.compare import normalized
 from tests.rows import event, golden_events, rows_frame
@@ -146,3 +147,15 @@ def test_class_folders_below_a_root_of_any_name(spark):
     assert result.written["open"] == 2 and result.left_out["click"] == 1
     nested = read_event_files(spark, f"{root}/mail.in", nested_only=True, roots=["mail.in"])
     assert [r.mail.messageId for r in nested.collect()] == ["n"]
+
+
+def test_a_replayed_batch_fills_up_the_parts_that_a_database_lacks(spark):
+    batch = conform(golden_events(spark)).drop("etl_time")
+    rows = jdbc.in_parts(batch, "query/7", 4)
+    stored = rows.where(F.col(jdbc.PART_COLUMN).isin(1, 2))  # as if two tasks had committed before the crash
+    missing = jdbc.missing_parts(jdbc.in_parts(batch.repartition(3), "query/7", 4), stored, 4)
+    assert 0 < missing.count() < batch.count()
+    whole = stored.unionByName(missing)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, rows.collect()))
+    tasks = jdbc.missing_parts(rows, None, 4).groupBy(F.spark_partition_id()).agg(F.count_distinct(jdbc.PART_COLUMN).alias("n"))
+    assert {r.n for r in tasks.collect()} == {1}

@@ -154,7 +154,29 @@ def test_upserts_under_a_new_checkpoint_lose_nothing(spark):
     for n in range(2):
         rows = [_at("Open", BASE + dt.timedelta(hours=n)), _at("Click", BASE, f"m{n}")]
         _landing_parts(spark, [rows], lambda stream, root: upserts.start_upserts(
-            stream, analytics.journey_partials, table, f"{root}/ck").awaitTermination())
+            stream, analytics.journey_partials, analytics.journeys_combined, "message_id", table, f"{root}/ck").awaitTermination())
     got = upserts.current_rows(spark, table, analytics.journeys_combined)
     assert {(r.message_id, r.opened, r.clicked, r.completion_time) for r in got.collect()} == {
         ("m", 2, 0, BASE + dt.timedelta(hours=1)), ("m0", 0, 1, BASE), ("m1", 0, 1, BASE)}
+
+
+def test_a_keyed_table_stays_in_few_runs_after_many_batches(spark):
+    def merged(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"), F.max("at").alias("at"))
+
+    root = tempfile.mkdtemp(prefix="run-merges-", dir="/tmp")
+    table, want, rng = f"{root}/table", {}, random.Random(3)
+    for batch in range(30):
+        rows = {f"k{rng.randint(0, 20)}": (1, rng.randint(0, 99)) for _ in range(5)} if batch != 4 else {}
+        for again in range(1 + (batch in (8, 17))):  # two batches are replayed after a restart
+            frame = spark.createDataFrame([(k, *v) for k, v in rows.items()], "key string, n long, at int").coalesce(1)
+            upserts.merge_batch(frame, batch, f"{table}/writer=a", merged, "key", fan_out=3)
+        for k, (n, at) in rows.items():
+            want[k] = (want.get(k, (0, 0))[0] + n, max(want.get(k, (0, 0))[1], at))
+    assert {r.key: (r.n, r.at) for r in upserts.current_rows(spark, table, merged).collect()} == want
+    assert [p.rsplit("/", 1)[1] for p in upserts.live_runs(spark, table)] == ["0-26", "27-29"]
+    assert len(upserts.superseded_runs(spark, table)) == 42
+    some = upserts.current_rows(spark, table, merged, "key", ["k1", "k7", "unknown"])
+    assert {r.key: (r.n, r.at) for r in some.collect()} == {k: v for k, v in want.items() if k in ("k1", "k7")}
+    os.remove(f"{table}/writer=a/0-26/_SUCCESS")  # as if its writer had died before the end
+    assert {r.key: (r.n, r.at) for r in upserts.current_rows(spark, table, merged).collect()} == want
