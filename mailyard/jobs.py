@@ -15,8 +15,8 @@ from mailyard.operators import conform as C
 from mailyard.operators import dedup
 from mailyard.operators import journey as J
 from mailyard.operators import requests as R
-from mailyard.plans import (engagement, envelope, funnel, models, quality, recipients, reputation, sampling, threads,
-                            volume)
+from mailyard.plans import (engagement, envelope, funnel, models, quality, reach, recipients, reputation, sampling, threads,
+                            trends, volume)
 from mailyard.sinks import files
 from mailyard.sinks import tables as sink_tables
 from mailyard.sources import lines, tables
@@ -410,3 +410,27 @@ def pseudonymous_events(spark: SparkSession, tables_dir: str, secret: str = "exa
 def journey_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose history lacks an event that must have happened."""
     return quality.journey_gaps(J.message_journey(conformed_events(spark, tables_dir)))
+
+
+# Trends and reach.
+
+def time_to_open_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of mail opened by each hour since delivery, per account, allowing for mail that may still be opened."""
+    return trends.time_to_open_curve(conformed_events(spark, tables_dir))
+
+
+def bounce_rate_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment at which each account's bounce rate shifted most, with the rates before and after."""
+    return trends.bounce_rate_shift(tables.mail_events(spark, tables_dir))
+
+
+def campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rates of mail that another campaign came within three days of, at the same address."""
+    return reach.campaign_overlap(tables.mail_events(spark, tables_dir))
+
+
+def recipients_by_period(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct people mailed per account, month and week, from stored daily sketches."""
+    output = output or session.fresh_dir(spark, "recipient-sketches")
+    reach.daily_recipient_sketches(conformed_events(spark, tables_dir)).write.parquet(output)
+    return reach.recipients_by_period(spark.read.parquet(output))
