@@ -19,7 +19,7 @@ from mailyard.plans import (engagement, envelope, funnel, models, quality, reach
                             trends, volume)
 from mailyard.sinks import files
 from mailyard.sinks import tables as sink_tables
-from mailyard.sources import lines, tables
+from mailyard.sources import lines, recovery, tables
 
 
 def conformed_events(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
@@ -346,6 +346,13 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.quarantine_lines(tables.mail_event_lines(spark, tables_dir))
 
 
+def recover_quarantined_events(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantined lines that held a whole event, as they were added to the conformed table."""
+    output = output or session.fresh_dir(spark, "recovered-events")
+    recovery.load_lines(tables.mail_event_lines(spark, tables_dir), output)
+    return recovery.recover(spark, output, 1)
+
+
 def unexpected_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields the raw event schema does not know, per file."""
     return lines.unexpected_fields(tables.mail_event_lines(spark, tables_dir))
