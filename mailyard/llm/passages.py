@@ -38,8 +38,6 @@ SEED_WORTH, SKIP_COST = 10.0, 0.1
 MARGIN = 64
 #: An edit skips up to so many words, after which so many must agree.
 EDIT_WORDS, SYNC_WORDS = 8, 3
-#: Shorter aligned pieces are chance.
-LEAST_PIECE = 20
 _CHAINS = "array<struct<first_doc_id: long, places: binary, from_word: int, words: binary>>"
 
 
@@ -148,8 +146,8 @@ def follow(a: np.ndarray, b: np.ndarray) -> int:
         i, j = i + hit[0], j + hit[1]
 
 
-def aligned(words: np.ndarray, found: list) -> list[tuple[int, int, int]]:
-    """(start, end, first_doc_id) of the pieces of a text that its chains prove to be copied."""
+def aligned(words: np.ndarray, found: list, least_words: int) -> list[tuple[int, int, int]]:
+    """(start, end, first_doc_id) of the pieces of a text that one earlier document holds in `least_words` words or more."""
     pieces = []
     for c in found:
         other, done = np.frombuffer(c["words"], dtype=np.uint64), 0
@@ -159,10 +157,10 @@ def aligned(words: np.ndarray, found: list) -> list[tuple[int, int, int]]:
             at = there - c["from_word"]
             done = here + follow(words[here:], other[at:])
             pieces.append((here - follow(words[:here][::-1], other[:at][::-1]), done, c["first_doc_id"]))
-    return [p for p in pieces if p[1] - p[0] >= LEAST_PIECE]
+    return [p for p in pieces if p[1] - p[0] >= least_words]
 
 
-def merged(pieces: list[tuple[int, int, int]], least_words: int) -> list[tuple[int, int, int]]:
+def merged(pieces: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Touching and overlapping pieces as one; the longest piece names the earlier document."""
     out: list[list] = []
     for start, end, doc in sorted(pieces):
@@ -171,7 +169,7 @@ def merged(pieces: list[tuple[int, int, int]], least_words: int) -> list[tuple[i
             out[-1][2] = max(out[-1][2], (end - start, -doc))
         else:
             out.append([start, end, (end - start, -doc)])
-    return [(a, b, -doc[1]) for a, b, doc in out if b - a >= least_words]
+    return [(a, b, -doc[1]) for a, b, doc in out]
 
 
 def _with_chains(docs: DataFrame, how: str) -> DataFrame:
@@ -294,7 +292,7 @@ def _pieces(batch: pd.DataFrame, least_words: int) -> Iterator[tuple[int, list]]
         some = batch.iloc[part]
         words, bounds = word_hashes(some["text"].tolist())
         for doc, found, a, b in zip(some["doc_id"], some["__chains"], bounds[:-1], bounds[1:], strict=True):
-            yield doc, merged(aligned(words[a:b], found), least_words)
+            yield doc, merged(aligned(words[a:b], found, least_words))
 
 
 def _cut(text: str, spans: list[tuple[int, int]]) -> str:
