@@ -41,17 +41,17 @@ def map_groups(df: DataFrame, keys: Sequence[str], work: Callable[[pd.DataFrame]
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
-def numbered(df: DataFrame, group: Sequence[str], spread: str, name: str) -> DataFrame:
+def numbered(df: DataFrame, group: Sequence[str], spread: str, name: str, parts: int = 512) -> DataFrame:
     """Add `name`: 0, 1, 2, ... within each group, without bringing a group into one task.
 
-    Rows of a group are split into 512 parts by a hash of `spread` (unique in its
+    Rows of a group are split into `parts` by a hash of `spread` (unique in its
     group); counts per part give where each part begins, and a window numbers
     rows inside a part.
     """
-    parts = df.withColumn("__part", F.pmod(F.xxhash64(spread), F.lit(512)).cast("int"))
+    split = df.withColumn("__part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
     before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (parts.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    begins = (split.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__n"))
               .withColumn("__from", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n"))
     inside = F.row_number().over(Window.partitionBy(*group, "__part").orderBy(spread))
-    return (parts.join(begins, [*group, "__part"])
+    return (split.join(begins, [*group, "__part"])
             .withColumn(name, (F.col("__from") + inside - 1).cast("long")).drop("__part", "__from"))

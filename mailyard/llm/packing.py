@@ -11,6 +11,7 @@ numbers the pieces of each length and gives every number its place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -34,8 +35,20 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LONG_SPACE = re.compile(r"\s{5000,}")
 
 
-def token_ids(model: tiktoken.Encoding, text: str) -> list[int]:
-    """Token ids of a text; strings of special tokens are ordinary text."""
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    return {t["content"]: t["id"] for t in json.loads(Path(vocabulary).read_text(encoding="utf-8")).get("added_tokens", ())}
+
+
+def token_ids(model: tiktoken.Encoding, text: str, added: dict[str, int]) -> list[int]:
+    """Token ids of a text; where it holds an added token as text, that is the token."""
+    if not any(token in text for token in added):
+        return ordinary_ids(model, text)
+    parts = re.split("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")", text)
+    return [i for n, part in enumerate(parts) for i in ([added[part]] if n % 2 else ordinary_ids(model, part))]
+
+
+def ordinary_ids(model: tiktoken.Encoding, text: str) -> list[int]:
     ids, at = [], 0
     for run in _LONG_SPACE.finditer(text):
         # The last white space before a word belongs to what follows.
@@ -132,7 +145,7 @@ def places(counts: np.ndarray, capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"], ignore_index=True)
 
 
-def pieces(docs: DataFrame, ranks: str, capacity: int) -> DataFrame:
+def pieces(docs: DataFrame, ranks: str, added: dict[str, int], capacity: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, row): the token ids of every text, then id 0, cut to `capacity`.
 
     Only the first piece of a long document is shorter than a sequence.
@@ -145,7 +158,7 @@ def pieces(docs: DataFrame, ranks: str, capacity: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*token_ids(model, text or ""), 0], dtype="<u4")
+                ids = np.array([*token_ids(model, text or "", added), 0], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for n, (a, b) in enumerate(zip((0, *ends), ends, strict=False)):
                     rows.append((doc, n, a, b - a, zlib.crc32(ids[a:b].tobytes())))
@@ -160,12 +173,12 @@ def packed(docs: DataFrame, ranks: str | None = None, capacity: int = 2048) -> D
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece of every document.
 
     `ranks` is a byte-level BPE vocabulary as ranks, by default byte_bpe_50k.tiktoken in the
-    folder that TOKENIZER_DIR names. NULL and empty texts are the single id 0. Rows that repeat a doc_id
+    folder that TOKENIZER_DIR names; the .json file beside it names its added tokens. NULL and empty texts are the single id 0. Rows that repeat a doc_id
     are packed each. Pieces lie without gaps from offset 0 of their sequence.
     """
     shared_dir(docs.sparkSession)
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    cut = pieces(docs, ranks, capacity).checkpoint()
+    cut = pieces(docs, ranks, added_tokens(str(Path(ranks).with_suffix(".json"))), capacity).checkpoint()
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in cut.groupBy("length").count().collect():
         counts[length] = n
@@ -183,5 +196,6 @@ def packed(docs: DataFrame, ranks: str | None = None, capacity: int = 2048) -> D
                 at[mine] = begins[n] + np.searchsorted(first[begins[n] : begins[n + 1]], number[mine], side="right") - 1
             yield batch.drop(columns=["number"]).assign(sequence_id=sequence[at] + number - first[at], offset=offset[at])
 
-    return (numbered(cut, ["length"], "row", "number").select("doc_id", "piece", "start", "length", "ids_crc32", "number")
+    # Parts of about a million pieces, also of the one length that most pieces of long documents have.
+    return (numbered(cut, ["length"], "row", "number", max(512, int(counts.max()) // 1_000_000)).select("doc_id", "piece", "start", "length", "ids_crc32", "number")
             .mapInPandas(placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"))
