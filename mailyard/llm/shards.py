@@ -4,10 +4,10 @@ The tree starts with all documents and all shards. A node with several shards sp
 weighted median: half of its shards, and the share of its bytes that they are due, go to
 the left. It splits along the metadata dimension in which its documents spread widest.
 Medians of all nodes of a level are found together by sums over cells of the dimension,
-refined inside the one cell that holds the median. Equal values are told apart by hashes
-of the text and then of the id, so copies stay together but for those at a border, and a
-large group of copies can be split. The driver sees one row per node and cell, never
-documents.
+refined inside the one cell that holds the median. All dimensions are read from the text, so
+equal texts lie at one place, and equal values are told apart by a hash of the text. Copies
+stay together; only a group at a border that is too large to go to one side whole is split,
+by a hash of the id. The driver sees one row per node and cell, never documents.
 """
 
 from __future__ import annotations
@@ -22,29 +22,30 @@ from mailyard.session import shared_dir
 VALUE_BITS, TEXT_BITS, ID_BITS = 20, 20, 20
 PLACE_BITS = VALUE_BITS + TEXT_BITS + ID_BITS
 CELL_BITS = 10
-DIMENSIONS = ("by_size", "by_id", "by_source", "by_lang")
+#: Length, bytes per character (which tells scripts apart) and length of lines.
+DIMENSIONS = ("by_size", "by_script", "by_line")
 #: A median may miss its aim by this share of one shard.
 SLACK = 0.0005
-
-
-def _fraction(value: Column) -> Column:
-    """Text as an even number from 0 to 1; NULL is 0."""
-    return F.coalesce(F.shiftrightunsigned(F.xxhash64(value), 32) / F.lit(float(2**32)), F.lit(0.0))
+#: Equal texts at a border stay together up to this share of one shard.
+GROUP_SLACK = 0.02
 
 
 def shard_of(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """(doc_id, size, text_crc32, shard, slot) for every row of docs (doc_id, text, source, lang).
+    """(doc_id, size, text_crc32, shard, slot) for every row of docs (doc_id, text).
 
     size is the text's UTF-8 bytes plus 16; a NULL text has none and the CRC of an empty
     one. Shards are numbered from 0 and hold nearly equal sizes; slots count from 0 inside
     a shard without gaps. One document larger than a shard's share makes its shard larger.
+    Equal texts, repeated rows among them, share a shard unless together they hold more than
+    GROUP_SLACK of one. Other columns are ignored, whatever their names.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.log(F.octet_length(text) + 16.0).alias("by_size"), F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0)).alias("by_id"),
-        _fraction(F.col("source")).alias("by_source"), _fraction(F.col("lang")).alias("by_lang"),
+        F.log(F.octet_length(text) + 16.0).alias("by_size"),
+        ((F.octet_length(text) + 1.0) / (F.length(text) + 1)).alias("by_script"),
+        F.log((F.octet_length(text) + 1.0) / (F.regexp_count(text, F.lit("\n")) + 1)).alias("by_line"),
         F.shiftrightunsigned(F.xxhash64(text), 64 - TEXT_BITS).alias("text_hash"),
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(1)), 64 - ID_BITS).alias("id_hash"), F.lit(0).alias("shard")).checkpoint()
     wide = {0: shards}
@@ -60,7 +61,7 @@ def shard_of(docs: DataFrame, shards: int = 40) -> DataFrame:
             if n > 1 and (r := spread.get(first)):
                 along = max(DIMENSIONS, key=lambda d: (r[f"max_{d}"] - r[f"min_{d}"]) / whole[d])
                 nodes[first] = {"along": along, "low": r[f"min_{along}"], "range": (r[f"max_{along}"] - r[f"min_{along}"]) or 1.0,
-                                "aim": r["size"] * (n // 2) / n, "slack": SLACK * r["size"] / n}
+                                "aim": r["size"] * (n // 2) / n, "slack": SLACK * r["size"] / n, "group_slack": GROUP_SLACK * r["size"] / n}
         placed = rows.withColumn("place", _place(nodes))
         borders = _medians(placed, nodes)
         right = F.element_at(_literal({k: k + wide[k] // 2 for k in nodes}), F.col("shard"))
@@ -102,7 +103,9 @@ def _medians(placed: DataFrame, nodes: dict[int, dict]) -> dict[int, int]:
                 if aim < size:
                     break
                 aim -= size
-            if left and size > nodes[node]["slack"] and aim > 0:
+            # From here on a cell holds one text only.
+            slack = nodes[node]["slack" if left > ID_BITS else "group_slack"]
+            if left and size > slack and aim > 0:
                 after[node] = (cell, aim)
             else:
                 borders[node] = (cell + (2 * aim > size)) << left
