@@ -6,7 +6,9 @@
    rounds sends all shingles to one bin each, so every coordinate fills. Two sketches
    agree in a coordinate with the probability of the sets' Jaccard similarity.
 2. Documents with equal shingle sets become one node. Nodes that agree in all rows of
-   a band meet; chains of such meetings form candidate clusters.
+   a band meet, and those that meet compare their sketches: where so many coordinates agree
+   as nearly all true links have, they belong to one candidate cluster. So documents that
+   only share a template meet now and then but form no cluster.
 3. Inside a cluster, every pair of nodes is verified on the full shingle sets, in
    blocks of bounded size: a block pair is one matrix product, and only a spanning
    forest of its links leaves the task, never all pairs.
@@ -15,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +53,34 @@ def sketch(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return out.reshape(n, size)
 
 
+def least_agreement(percent: int, size: int) -> int:
+    """Coordinates in which two sketches of `size` agree at least, but for about one in 30,000 pairs at `percent` similarity."""
+    share = percent / 100
+    return math.floor(size * share - 4 * math.sqrt(size * share * (1 - share)))
+
+
+def sketch_forest(sketches: np.ndarray, side: np.ndarray, apart: bool, least: int) -> tuple[list[int], list[int]]:
+    """Edges that connect the rows whose sketches agree in `least` coordinates; if `apart`, only rows of different sides link.
+
+    Each row is compared with those only that nothing is connected to yet.
+    """
+    src, dst = [], []
+    fresh = np.arange(len(sketches))
+    while len(fresh):
+        queue, fresh = [fresh[0]], fresh[1:]
+        while queue and len(fresh):
+            at = queue.pop()
+            near = (sketches[fresh] == sketches[at]).sum(axis=1) >= least
+            if apart:
+                near &= side[fresh] != side[at]
+            found = fresh[near].tolist()
+            src += [at] * len(found)
+            dst += found
+            queue += found
+            fresh = fresh[~near]
+    return src, dst
+
+
 def near_copies(docs: DataFrame, words: int = 2, percent: int = 80, bands: int = 32, rows: int = 6,
                 block: int = 256) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of docs (doc_id, text).
@@ -77,18 +108,19 @@ def near_copies(docs: DataFrame, words: int = 2, percent: int = 80, bands: int =
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(sets), bands))
                 for r in range(rows):
                     keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + coords[:, :, r])
+                # One byte of each coordinate is enough to estimate how similar two sets are.
+                short = mix(coords.reshape(len(sets), bands * rows)).astype(np.uint8)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(flat + np.uint64(seed)))]) for seed in (1, 2)]
                 ids = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
                 yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "n_shingles": counts, "set_a": ids[0],
-                                    "set_b": ids[1], "bands": list(keys.view(np.int64))})
+                                    "set_b": ids[1], "bands": list(keys.view(np.int64)), "sketch": [row.tobytes() for row in short]})
 
-    found = source.mapInPandas(sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+    found = source.mapInPandas(sketches, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary").checkpoint()
     sets = found.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     nodes = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     members = sets.join(nodes, ["set_a", "set_b"])
-    met = members.where(F.col("doc_id") == F.col("node")).select("node", F.explode("bands").alias("band"))
-    first = met.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    clusters = connected_components(met.join(first, "band"), "first", "node")
+    alike = _alike(members.where(F.col("doc_id") == F.col("node")).select("node", "bands", "sketch"), least_agreement(percent, bands * rows))
+    clusters = connected_components(alike)
     links = _verified(source, clusters, words, percent, block)
     copies = members.select(F.col("node").alias("src"), F.col("doc_id").alias("dst")).where("src <> dst")
     joined = connected_components(links.unionByName(copies))
@@ -97,6 +129,25 @@ def near_copies(docs: DataFrame, words: int = 2, percent: int = 80, bands: int =
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _alike(nodes: DataFrame, least: int, block: int = 4096) -> DataFrame:
+    """(src, dst): nodes that share a band and agree in `least` coordinates, as edges that connect them."""
+    met = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = (met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("band", F.ceil(F.col("n") / F.lit(block)).cast("int").alias("blocks")))
+    placed = (met.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("node", "band", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+              .join(nodes.select("node", "sketch"), "node"))
+
+    def forest(group: pd.DataFrame) -> pd.DataFrame | None:
+        sketches = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(len(group), -1)
+        src, dst = sketch_forest(sketches, group["block"].to_numpy(), group["low"].iat[0] != group["high"].iat[0], least)
+        node = group["node"].to_numpy()
+        return pd.DataFrame({"src": node[src], "dst": node[dst]}) if src else None
+
+    return map_groups(placed, ["band", "low", "high"], forest, "src long, dst long").distinct()
+
+
 def _verified(source: DataFrame, clusters: DataFrame, words: int, percent: int, block: int) -> DataFrame:
     """(src, dst): links that connect what true links connect, found on the full shingle sets."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"))
