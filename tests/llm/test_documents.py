@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from mailyard.llm.html_text import page_texts, visible_text
 from mailyard.llm.licenses import BASE, license_notices
 from mailyard.llm.mixing import mixed, word_count
-from mailyard.llm.near_copies import near_copies
+from mailyard.llm.near_copies import least_agreement, near_copies, sketch, sketch_forest
 from mailyard.llm.packing import best_fit, dominating_sets, packed
 from mailyard.llm.passages import repeated_passages, without_repeats
 from mailyard.llm.shards import shard_of
 from mailyard.llm.toxicity import fit_grammar, is_held_out, score_texts
+from mailyard.llm.words import mix, shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -108,9 +109,32 @@ def test_passages_of_common_lines_are_found(spark):
     assert found == [(4, 20, 77, 3)]
 
 
+def test_passages_lie_in_one_earlier_document(spark):
+    a, b, c = _named("a", 35), _named("b", 35), _named("c", 60)
+    docs = [[*_named("x", 40), *a, *_named("y", 40)], [*_named("v", 40), *b, *_named("w", 40)], [*_named("p", 9), *a, *b, *_named("q", 9)],
+            c, [*a, *c, *b]]
+    found = [tuple(r) for r in repeated_passages(_frame(spark, [" ".join(d) for d in docs])).collect()]
+    assert found == [(4, 35, 95, 3)]
+
+
+def test_documents_of_one_template_form_no_cluster(spark):
+    rng = random.Random(9)
+    template = _prose(rng, 200).split()
+    texts = [" ".join([*template, *(f"own{i}x{k}" for k in range(190))]) for i in range(700)]
+    texts += [texts[3].replace("own3x7 ", "new "), texts[3].replace("own3x90 ", "new ")]
+    found = near_copies(_frame(spark, texts)).where("doc_id <> component_id").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(700, 3), (701, 3)}
+    values, bounds = shingle_hashes(*word_hashes(texts), 2)
+    sketches = mix(sketch(values, bounds, 192)).astype(np.uint8)
+    src, dst = sketch_forest(sketches, np.zeros(len(texts)), False, least_agreement(80, 192))
+    assert {frozenset(e) for e in zip(src, dst, strict=True)} == {frozenset((3, 700)), frozenset((3, 701))}
+
+
 def test_packing_is_gapless_and_close_to_the_least(spark, texts):
     from tokenizers import Tokenizer
 
+    texts = [*texts, "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n  <|endoftext"]
+
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packed(_frame(spark, texts), capacity=256).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows["offset"] + rows["length"]
@@ -138,6 +162,17 @@ def test_shards_hold_equal_bytes(spark):
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in rows.groupby("shard"))
 
 
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(11)
+    groups = [_prose(rng, rng.randint(5, 60)) for _ in range(900)]
+    docs = [t for i, t in enumerate(groups) for _ in range(1 + i % 4)]
+    rng.shuffle(docs)
+    rows = shard_of(_frame(spark, docs), shards=6).toPandas()
+    assert (rows.groupby("text_crc32")["shard"].nunique() == 1).all() and rows["shard"].nunique() == 6
+    sizes = rows.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.05 * sizes.min()
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     docs = _frame(spark, [_prose(rng, rng.randint(1, 30)) for _ in range(2000)] + [None, ""])
