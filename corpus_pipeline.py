@@ -19,10 +19,16 @@ from mailyard.llm.toxicity import fit_grammar, score_texts
 from mailyard.session import shared_dir
 
 
+def boxed(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that an operator reads, beside the whole row, so that no other name can clash with its own."""
+    return docs.select(*read, F.struct(*docs.columns).alias("__whole"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    return score_texts(docs, fit_grammar(docs, labels)).where("predicted = 0").select(*docs.columns)
+    rows = boxed(docs, "doc_id", "text")
+    return score_texts(rows, fit_grammar(rows, labels)).where("predicted = 0").select("__whole.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = mixed(docs).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = mixed(boxed(docs, "doc_id", "source", "text")).where("copies > 0")
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("__whole.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
