@@ -33,6 +33,7 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "thead": ({"tbody"}, {"table"}),
     "body": ({"head"}, set()),
 }
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 #: A cell of more characters makes its table one that lays out a page.
@@ -66,20 +67,21 @@ class _Tree(HTMLParser):
         self.flows = [_Flow()]
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
-        self.pre = 0
+        self.pre, self.pre_begins, self.paragraphs = 0, False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self.open[-1:] == ["head"]:
             self._close()
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
-        elif tag in BLOCKS and "p" in self.open[-6:]:
+        elif tag in BLOCKS and self.paragraphs:
             self._imply({"p"}, {"td", "th", "li", "button", "table"})
         if tag in VOID:
             if self.hidden_from is None and tag in ("br", "hr"):
                 self.flows[-1].need(1 if tag == "br" else 2)
             return
         self.open.append(tag)
+        self.paragraphs += tag == "p"
         if self.hidden_from is not None:
             return
         given = dict(attrs)
@@ -102,12 +104,18 @@ class _Tree(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             self.flows.append(_Flow())
         elif tag == "pre":
-            self.pre += 1
+            self.pre, self.pre_begins = self.pre + 1, True
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open and tag not in VOID:
-            while self._close() != tag:
-                pass
+        # No end tag reaches out of a table cell but those of the table and its parts.
+        walls = {"table"} if tag in TABLE_PARTS else set() if tag == "table" else {"td", "th", "caption", "table"}
+        for name in reversed(self.open):
+            if name == tag:
+                while self._close() != tag:
+                    pass
+                return
+            if name in walls:
+                return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1:] == ["head"] and data.strip(" \t\r\n\f"):
@@ -116,8 +124,13 @@ class _Tree(HTMLParser):
             return
         flow = self.flows[-1]
         if self.pre:
-            if data.strip("\n"):
-                flow.write(data.strip("\n"))
+            if self.pre_begins:
+                data, self.pre_begins = data.removeprefix("\n"), False
+            if text := data.strip("\n"):
+                flow.breaks += len(data) - len(data.lstrip("\n"))
+                flow.write(text)
+                data = data[data.rindex(text[-1]) + 1 :]
+            flow.breaks += len(data)
             return
         text = _SPACES.sub(" ", data)
         if words := text.strip(" "):
@@ -143,6 +156,7 @@ class _Tree(HTMLParser):
 
     def _close(self) -> str:
         tag = self.open.pop()
+        self.paragraphs -= tag == "p"
         if self.hidden_from is not None:
             if len(self.open) < self.hidden_from:
                 self.hidden_from = None
@@ -158,6 +172,7 @@ class _Tree(HTMLParser):
             self.lists.pop()
         elif tag == "pre":
             self.pre -= 1
+            self.flows[-1].breaks = 0
         if tag in BLOCKS and tag not in ("td", "th"):
             self.flows[-1].need(2 if tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists) else 1)
         return tag

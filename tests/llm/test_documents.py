@@ -229,6 +229,12 @@ def test_visible_text_keeps_layout(spark):
     assert [r.text for r in page_texts(spark.createDataFrame([(1, None), (2, "")], "page_id long, html string")).collect()] == ["", ""]
 
 
+def test_preformatted_lines_and_cells_stay_apart():
+    assert visible_text("a<pre>\nline1\n<span>line2</span>\n\n  line3\n</pre>b") == "a\n\nline1\nline2\n\n  line3\n\nb"
+    assert visible_text("<div><table><tr><td>one</div></p><td>two</span></td><tr><td>3<td>4</table></div>") == "one  two\n3    4"
+    assert visible_text("<p>a<b><i><u><s><em><q><small>b<div>c</div>") == "a" + "b\n\nc"
+
+
 @pytest.mark.parametrize("rest", ["<p>text", "text", "<img src=a>text", "</head>text", "<body>text"])
 def test_head_ends_without_its_end_tag(rest):
     assert visible_text(f"<html><head><meta charset=utf-8>\n<title>T</title>\n<style>p {{}}</style>{rest}") == "text"
