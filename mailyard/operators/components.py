@@ -5,7 +5,8 @@ star), then each node's smaller neighbours to the smallest of them (a small star
 Distances shrink by a constant factor per round, so a chain of n nodes settles in
 about log n rounds; rounds go on until the edges no longer change, without a limit.
 Minima are aggregated before the shuffle, so a node with very many neighbours costs
-one row per input partition. The edges of each round are checkpointed to the
+one row per input partition, and they travel to the edges of such a node, so that no
+task gets all of them. The edges of each round are checkpointed to the
 session's shared folder, which bounds the lineage and survives lost executors; the
 driver reads one count and one checksum per round.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.operators.skew import join_hot_keys
 from mailyard.session import shared_dir
 
 
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
              .distinct().checkpoint())
     before = _fingerprint(pairs)
     while True:
-        pairs = _small_star(_large_star(pairs)).checkpoint()
+        pairs = _small_star(_large_star(pairs, before[0]).checkpoint(), before[0]).checkpoint()
         now = _fingerprint(pairs)
         if now == before:
             break
@@ -38,17 +40,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(centres)
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    least = (pairs.select(F.col("low").alias("node"), F.col("low").alias("other"))
-             .unionByName(pairs.select(F.col("high").alias("node"), F.col("low").alias("other")))
-             .groupBy("node").agg(F.min("other").alias("least")))
-    return (pairs.join(least, pairs["low"] == least["node"])
-            .select(F.col("least").alias("low"), "high").distinct())
+def _large_star(pairs: DataFrame, edges: int) -> DataFrame:
+    least = (pairs.select("low", F.col("low").alias("other"), F.lit(1).alias("edge"))
+             .unionByName(pairs.select(F.col("high").alias("low"), F.col("low").alias("other"), F.lit(0).alias("edge")))
+             .groupBy("low").agg(F.min("other").alias("least"), F.sum("edge").alias("edges")))
+    return join_hot_keys(pairs, least, "low", "edges", edges).select(F.col("least").alias("low"), "high").distinct()
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    least = pairs.groupBy("high").agg(F.min("low").alias("least"))
-    moved = (pairs.join(least, "high").where(F.col("low") != F.col("least"))
+def _small_star(pairs: DataFrame, edges: int) -> DataFrame:
+    least = pairs.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("edges"))
+    moved = (join_hot_keys(pairs, least, "high", "edges", edges).where(F.col("low") != F.col("least"))
              .select(F.col("least").alias("low"), F.col("low").alias("high")))
     return moved.unionByName(least.select(F.col("least").alias("low"), "high")).distinct()
 

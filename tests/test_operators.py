@@ -14,6 +14,7 @@ from mailyard.operators.chains import chain_lengths
 from mailyard.operators.components import connected_components
 from mailyard.operators.percentiles import nearest_rank, order_bucket
 from mailyard.operators.sequence import sequence_within
+from mailyard.operators.skew import join_hot_keys
 from mailyard.plans.sampling import sampled_event_audit
 from mailyard.plans.threads import thread_depth
 from tests.rows import event, rows_frame
@@ -136,6 +137,20 @@ def test_a_chain_of_a_thousand_nodes_is_one_component(spark):
     assert len(found) == 1000 and {r.component for r in found} == {0}
 
 
+def test_hot_keys_join_like_others(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 100 != 1, F.col("id")).alias("k"), "id")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last"))
+    found = join_hot_keys(rows, per_key, "k", "n", rows.count())
+    assert found.columns == ["k", "id", "n", "last"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(per_key, "k").collect()))
+
+
+def test_a_star_of_many_leaves_is_one_component(spark):
+    edges = spark.range(1, 5000).select(F.lit(5000).alias("src"), F.col("id").alias("dst"))
+    found = connected_components(edges.unionByName(spark.createDataFrame([(6001, 6002)], "src long, dst long")))
+    assert found.groupBy("component").count().orderBy("component").collect() == [(1, 5000), (6001, 2)]
+
+
 def test_row_digest_tells_moved_values_apart(spark):
     rows = [(None, "x", ["a"], ["b"]), ("x", None, ["a"], ["b"]), ("x", None, ["a", "b"], []), ("x", None, [], ["a", "b"])]
     df = spark.createDataFrame(rows, "one string, two string, `to` array<string>, `from` array<string>")
