@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, term at a time.
 
 Vectors are sparse rows of integer weights, one term per component that is not zero. A
-task holds one block of queries, one block of candidates and a dense array with a score
-for each of their pairs. Term by term, the query weights are multiplied with the term's
-postings and added to the scores; terms that most candidates hold are added together as
-one matrix product. Partition selection keeps every query's best of the block, and the
-bests of all blocks are merged.
+task holds one block of queries and the postings of one block of candidates: for each term,
+which candidates hold it and how much it weighs there. Every query scatters its terms'
+postings, times its own weights, into a dense array with a score for each candidate.
+Partition selection keeps the query's best of the block, and the bests of all blocks are
+merged.
 """
 
 from __future__ import annotations
@@ -21,35 +21,32 @@ from mailyard.llm.frames import map_groups
 from mailyard.llm.vectors import is_finite, matrix
 
 
-def scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of integer rows, exact while they fit 64 bits."""
-    width = min(queries.shape[1], candidates.shape[1])
-    queries, candidates = queries[:, :width], candidates[:, :width]
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * max(width, 1)
-    kind = np.float64 if largest < 2**53 else np.int64
-    queries, candidates = queries.astype(kind), candidates.astype(kind)
-    held = candidates != 0
-    common = held.mean(axis=0) > 0.25
-    out = queries[:, common] @ candidates[:, common].T
-    for term in np.flatnonzero(~common):
-        asked, posted = np.flatnonzero(queries[:, term]), np.flatnonzero(held[:, term])
-        if len(asked) and len(posted):
-            out[np.ix_(asked, posted)] += np.outer(queries[asked, term], candidates[posted, term])
-    return out.astype(np.int64)
+def postings(weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term the rows that hold it, and their weights."""
+    rows = [np.flatnonzero(held) for held in weights.T]
+    return [(at, weights[at, term]) for term, at in enumerate(rows)]
+
+
+def scores(query: np.ndarray, posted: list[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """Inner products of an integer row with n posted ones, exact while they fit 64 bits."""
+    out = np.zeros(n, dtype=np.int64)
+    for term in np.flatnonzero(query[: len(posted)]):
+        at, weights = posted[term]
+        out[at] += query[term] * weights
+    return out
 
 
 def best(found: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the k highest values of each row, ties to the smaller column, in no order."""
-    n = found.shape[1]
-    if n <= k:
-        return np.broadcast_to(np.arange(n), found.shape)
-    if np.abs(found).max() < 2**62 // n:
-        return np.argpartition(found * -n + np.arange(n), k - 1, axis=1)[:, :k]
-    return np.argsort(-found, axis=1, kind="stable")[:, :k]
+    """Places of the k highest values, ties to the smaller place, in no order."""
+    if len(found) <= k:
+        return np.arange(len(found))
+    least = np.partition(found, len(found) - k)[len(found) - k]
+    above = np.flatnonzero(found > least)
+    return np.concatenate([above, np.flatnonzero(found == least)[: k - len(above)]])
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
-               query_block: int = 1024, candidate_block: int = 2048) -> DataFrame:
+               query_block: int = 1024, candidate_block: int = 32768) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k other vectors with the highest scores.
 
     `vectors` has vec_id and embedding; rows where `is_query` holds are the queries. A
@@ -76,15 +73,15 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 6
         there = group[~group["query"]].sort_values("vec_id")
         if not len(asking) or not len(there):
             return None
-        ids, queries = there["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
-        found = scores(matrix(asking["weights"], np.int64), matrix(there["weights"], np.int64))
-        own = ids[None, :] == queries[:, None]
-        # One more for each time that a query's own row may take a place.
-        places = best(found, k + int(own.sum(axis=1).max()))
-        at = np.repeat(np.arange(len(queries)), places.shape[1])
-        places = places.ravel()
-        kept = ~own[at, places]
-        return pd.DataFrame({"query_id": queries[at], "vec_id": ids[places], "score": found[at, places]})[kept]
+        ids, weights = there["vec_id"].to_numpy(), matrix(there["weights"], np.int64)
+        posted, out = postings(weights), []
+        for query, row in zip(asking["vec_id"], matrix(asking["weights"], np.int64), strict=True):
+            found = scores(row, posted, len(ids))
+            # One more for each time that the query's own row may take a place.
+            places = best(found, k + int(np.searchsorted(ids, query, "right") - np.searchsorted(ids, query)))
+            places = places[ids[places] != query]
+            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[places], "score": found[places]}))
+        return pd.concat(out)
 
     found = map_groups(sides, ["block", "query_block"], searched, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -46,3 +46,13 @@ def test_top_scores_match_brute_force(spark):
             want |= {(query, rank, vec, -score) for rank, (score, vec) in enumerate(best, 1)}
     assert {tuple(r) for r in found} == want
     assert top_scores(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_top_scores_of_sparse_vectors_with_ties(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, (draw.integers(-2, 3, size=40) * (draw.random(40) < 0.1) / 4).tolist(), 0) for i in range(300)]
+    found = top_scores(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") < 9, k=7, scale=4).collect()
+    x = np.floor(4 * np.array([r[1] for r in rows])).astype(int)
+    want = {(q, rank, vec, -less) for q in range(9)
+            for rank, (less, vec) in enumerate(sorted((-int(x[q] @ x[v]), v) for v in range(300) if v != q)[:7], 1)}
+    assert {tuple(r) for r in found} == want
