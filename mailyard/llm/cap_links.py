@@ -108,12 +108,15 @@ def cap_links(vectors: DataFrame, cosine: float = 0.93, codes: int = 12, filters
     held = known.select("node", "label", F.explode("filters").alias("filter"))
     sizes = (held.groupBy("label", "filter").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .withColumn("blocks", F.ceil(F.col("n") / F.lit(block)).cast("int")))
-    placed = (held.join(sizes, ["label", "filter"])
+    # Only filters that several vectors pass can bring two of them together, so no others travel with a vector.
+    shared = held.join(sizes, ["label", "filter"])
+    passed = shared.groupBy("node").agg(F.collect_list("filter").alias("filters"))
+    placed = (shared
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("label_key", F.xxhash64("label"))
               .select("node", "label_key", "filter", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-              .join(known.select("node", "copies", "unit", "filters"), "node"))
+              .join(known.select("node", "copies", "unit").join(passed, "node"), "node"))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame | None:
         units = group["unit"].tolist()
