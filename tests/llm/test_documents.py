@@ -184,6 +184,13 @@ def test_mix_meets_targets(spark):
     assert abs(rows.drop_duplicates("source")["target"].sum() - total) < 1e-6 * total
 
 
+def test_mix_of_many_sources_needs_no_broadcast(spark, monkeypatch):
+    docs = _frame(spark, ["a b c"] * 900 + ["d e"] * 100)
+    want = sorted(tuple(r) for r in mixed(docs).select("doc_id", "target", "copies").collect())
+    monkeypatch.setattr("mailyard.llm.mixing.BROADCAST_SOURCES", 1)
+    assert sorted(tuple(r) for r in mixed(docs).select("doc_id", "target", "copies").collect()) == want
+
+
 def test_license_places_match_brute_force(spark):
     docs = ["Released under the MIT License.", "under the mit license under the MIT-license, cc by nc", "summit license", None, "", " .. ",
             "GNU General Public License, version 3 licensed", "Licensed under the Apache License, Version 2.0, also BSD 3-Clause License"]
