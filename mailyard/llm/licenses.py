@@ -21,6 +21,7 @@ LICENSES = (
     ("mit", "mit", r"mit"),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1-1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
+    ("apache", "apache", r"apache(?: software)? license"),
     ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl-3", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2-1", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
@@ -113,14 +114,23 @@ TEXTS = (
     ("gpl-2", "gnu", _GNU.format("", "2")),
 )
 
-# How notices name a license, most telling first: the pattern around the name, and how sure it makes us.
+_UNDER = (r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?"
+          r"(?:(?!and |or )\w+ ){0,2}?NAME(?: licen[cs]e)?")
+# How notices name a license, most telling first: the pattern around the name, and how sure it makes us. What denies a
+# license makes us sure of nothing, but hides the notice inside it.
 FORMS = (
-    (r"(?:licensed|released|distributed|available|published|provided|redistributed) under (?:the )?(?:terms of (?:the )?)?(?:(?!and |or )\w+ ){0,2}?NAME(?: licen[cs]e)?", 1.0),
+    (r"(?:not|never|no longer) (?:yet |currently )?" + _UNDER, 0.0),
+    (_UNDER, 1.0),
     (r"spdx license identifier NAME", 1.0),
+    # Further licenses of the same SPDX expression.
+    (r"(?<= (?:or|and) )NAME(?<= spdx license identifier [\w ]{1,80})", 1.0),
     (r"(?:subject to|governed by|covered by|under)(?: the)?(?: terms of the)? NAME(?: licen[cs]e)?", 0.9),
     (r"(?:license|licence) NAME", 0.8),
-    (r"NAME licen[cs]e[ds]?", 0.7),
+    # "Mit License Key" is German, and other names are products too.
+    (r"NAME licen[cs]e[ds]?(?! (?:key|server|fee|number|code|plate)s? )", 0.7),
 )
+#: Licenses whose full name is also a figure of speech, so it counts only within a notice.
+FIGURATIVE = ("artistic-1",)
 
 #: Words without which no rule can match.
 _GATE = (r" (?:licen[cs]e[ds]?|unlicense|under|subject|governed|covered|spdx|hereby|redistribution|unencumbered"
@@ -130,11 +140,14 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def rules() -> list[dict]:
-    """License texts, every form of every license and short names, in order of priority: label, keyword, pattern and confidence."""
+    """License texts, every form of every license, and short and full names, in order of priority: label, keyword, pattern
+    and confidence. Rules for denied licenses have an empty label."""
     found = [(*text, 1.0) for text in TEXTS]
     found += [(label, keyword, form.replace("NAME", name), sure) for form, sure in FORMS for label, keyword, name in LICENSES + SHORT]
-    found += [(*name, 0.6) for name in SHORT]
-    return [{"label": label, "keyword": f" {keyword} ".replace("* ", ""), "pattern": f"(?<= ){pattern}(?= )", "sure": sure}
+    # Names that say "license" themselves need no words around them.
+    full = [name for name in LICENSES if "licen" in name[2].replace("(?: license)?", "") and name[0] not in FIGURATIVE]
+    found += [(*name, 0.6) for name in SHORT + tuple(full)]
+    return [{"label": label if sure else "", "keyword": f" {keyword} ".replace("* ", ""), "pattern": f"(?<= ){pattern}(?= )", "sure": sure}
             for label, keyword, pattern, sure in found]
 
 
@@ -149,7 +162,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased. n_base
     counts the places of the base phrases, first_word and last_word are their smallest and
     largest start. labels adds what the rules find; both lists are distinct, sorted and
-    joined by commas, empty without any. score is 1 with a base phrase, else the
+    joined by commas, empty without any. A notice that is denied ("not licensed under") adds no label. score is 1 with a base phrase, else the
     confidence of the surest notice, else 0. NULL and empty texts have no words.
     """
     lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _UPPER, _UPPER.lower())
@@ -201,4 +214,5 @@ def _detected(spaced: Column) -> Column:
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("sure"))
     return F.aggregate(ordered, start, lambda a, x: F.when(x["start"] - x["less"] <= a["end"], a).otherwise(F.struct(
         (x["start"] - x["less"]).alias("end"), F.array_union(a["labels"], F.array(x["label"])).alias("labels"),
-        F.greatest(a["sure"], x["sure"]).alias("sure"))))
+        F.greatest(a["sure"], x["sure"]).alias("sure"))),
+        lambda a: F.struct(F.array_remove(a["labels"], "").alias("labels"), a["sure"].alias("sure")))

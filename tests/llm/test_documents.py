@@ -214,6 +214,19 @@ def test_short_license_names_and_license_texts(spark):
     assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted
 
 
+def test_full_names_expressions_and_denied_licenses(spark):
+    wanted = {
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "gpl-3", "Eclipse Public License - v 2.0": "epl-2",
+        "Licensed under the Apache License.": "apache", "Licensed under the Apache License, Version 2.0": "apache-2",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+        "SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0-only WITH Classpath-exception-2.0": "bsd-3-clause,gpl-2,mit",
+        "Software mit License Key kaufen": "", "This work is not licensed under the GPL": "", "They took artistic license with the story": "",
+        "It is not released under the terms of the GNU GPL v3 but licensed under the MIT license.": "mit",
+        "It is not available under the MIT license.": "mit"}
+    rows = license_notices(_frame(spark, list(wanted))).collect()
+    assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted
+
+
 def test_toxicity_learns_without_held_out_rows(spark):
     rng = random.Random(6)
     docs, labels = [], []
