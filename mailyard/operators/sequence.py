@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column], bucket: Column,
                     carry: Sequence[str] = (), running: Sequence[str] = (),
-                    running_max: Sequence[str] = ()) -> DataFrame:
+                    running_max: Sequence[str] = (), one_pass: bool = False) -> DataFrame:
     """Add `seq` (1-based position within key by `order`), `prev_<c>` for each carry column,
     `run_<c>` (running sum up to and including the row) for each running column and
     `max_<c>` (running maximum up to and including the row, NULLs ignored) for each
     running_max column.
 
     bucket must not decrease along `order` within a key; `order` must be a total order
-    (ties broken) for `seq` to be deterministic.
+    (ties broken) for `seq` to be deterministic. With `one_pass`, `df` is computed once and
+    its whole rows are shuffled once, for the counts too. That suits rows that are dear to
+    compute and have few columns besides those named here; otherwise only the columns that
+    the counts need are read a second time.
     """
     # The key travels as one struct so that NULL key values join to themselves.
     k = ["__k"]
-    d = df.withColumn("__k", F.struct(*key)).withColumn("__b", bucket)
+    d = df.select(F.struct(*key).alias("__k"), bucket.alias("__b"), *[c for c in df.columns if c not in key])
+    if one_pass:
+        # The join needs a bucket; asking for it here keeps this shuffle the same for both of its readers.
+        d = d.where(F.col("__b").isNotNull()).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *k, "__b")
     sort_key = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), sort_key)
     sums = [F.sum(c).alias(f"__s_{c}") for c in running]
@@ -57,4 +63,4 @@ def sequence_within(df: DataFrame, key: Sequence[str], order: Sequence[Column],
              for c in running]
     cols += [F.greatest(F.col(f"__p_{c}"), F.max(c).over(wr.rowsBetween(Window.unboundedPreceding, 0)))
              .alias(f"max_{c}") for c in running_max]
-    return out.select(*df.columns, *cols)
+    return out.select(*[F.col("__k")[c].alias(c) if c in key else F.col(c) for c in df.columns], *cols)

@@ -147,14 +147,15 @@ def weekly_cohort_engagement(conformed: DataFrame) -> DataFrame:
 
 def message_timeline(conformed: DataFrame) -> DataFrame:
     """Each message's events in time order with the previous event's class and the gap to it."""
-    t = effective_time()
+    # Exploding an array of one keeps the optimizer from copying the payload parsing into every filter on the time.
+    t = F.explode(F.array(effective_time()))
     rows = (conformed.where(F.col("message_id").isNotNull())
             .select("message_id", "event_class", t.alias("event_time"), "source_uri", "line_no")
             .where(F.col("event_time").isNotNull()))
     order = [F.col("event_time"), _rank(F.col("event_class"), TIMELINE_CLASS_ORDER),
              F.col("source_uri"), F.col("line_no")]
     minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
-    seq = sequence_within(rows, ["message_id"], order, minute, carry=["event_class", "event_time"])
+    seq = sequence_within(rows, ["message_id"], order, minute, carry=["event_class", "event_time"], one_pass=True)
     return seq.select(
         "message_id", "seq", "event_class", "event_time",
         F.col("prev_event_class").alias("prev_class"),

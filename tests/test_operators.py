@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailyard.functions.hashing import row_digest
@@ -51,14 +52,15 @@ def test_order_bucket_never_decreases(spark):
     assert b == sorted(b)
 
 
-def test_sequence_within_matches_a_window(spark):
+@pytest.mark.parametrize("one_pass", [False, True])
+def test_sequence_within_matches_a_window(spark, one_pass):
     rng = random.Random(3)
     rows = [("hot", rng.randint(0, 10 ** 6), i) for i in range(2000)]
     rows += [(f"k{i % 13}", rng.randint(0, 10 ** 6), 10_000 + i) for i in range(300)]
     rows += [(None, rng.randint(0, 10 ** 6), 20_000 + i) for i in range(20)]
     df = spark.createDataFrame(rows, "k string, t long, id long")
     out = sequence_within(df.withColumn("one", F.lit(1)), ["k"], [F.col("t"), F.col("id")],
-                          F.floor(F.col("t") / 10_000), carry=["id"], running=["one"]).collect()
+                          F.floor(F.col("t") / 10_000), carry=["id"], running=["one"], one_pass=one_pass).collect()
     by = defaultdict(list)
     for k, t, i in rows:
         by[k].append((t, i))
