@@ -129,6 +129,19 @@ def test_streamed_click_attribution_equals_batch_counting(spark):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
+def test_clicks_and_opens_share_one_state_that_drops_copies(spark):
+    hour, second = dt.timedelta(hours=1), dt.timedelta(seconds=1)
+    opens = [_at("Open", t, n=i) for i, t in enumerate((BASE - second, BASE, BASE, BASE + hour, BASE + hour + second))]
+    clicks = [_at("Click", BASE + hour, n=9), _at("Click", BASE - second * 2, n=10)]
+    copies = [row | {"line_no": 100} for row in (opens[1], clicks[0])]
+    queries = []
+    root = _landing_parts(spark, [[*opens, *clicks], copies, CLOSING], lambda stream, r: queries.append(
+        runner.run_append(analytics.click_open_attribution(stream), f"{r}/out", f"{r}/ck")))
+    assert {len(q.lastProgress["stateOperators"]) for q in queries} == {1}
+    got = [(r.click_time, r.opens_in_hour, r.last_open) for r in spark.read.parquet(f"{root}/out").collect()]
+    assert sorted(got) == [(BASE - second * 2, 0, None), (BASE + hour, 3, BASE + hour)]
+
+
 def test_windows_come_out_of_the_stream_itself(spark):
     rows = [_at("Open", BASE + dt.timedelta(minutes=20 * i), n=i) for i in range(6)]
     got = _appended(spark, [rows[:3], rows[3:], CLOSING], analytics.hourly_class_counts)
