@@ -89,10 +89,13 @@ def conform_and_write(raw: DataFrame, output: str, *, quarantine: str | None = N
 
 def run_batch(spark: SparkSession, input_path: str, output: str, *, quarantine: str | None = None,
               file_uri: Callable[[Column], Column] | None = None, nested_only: bool = False,
-              mode: str = "append", roots: Sequence[str] = uri.ROOT_FOLDERS) -> BatchResult:
+              tagged: bool = False, mode: str = "append", roots: Sequence[str] = uri.ROOT_FOLDERS) -> BatchResult:
     """Read every raw event file below input_path (subfolders included), conform all
-    classes in one scan and write them partitioned by class and hour."""
-    raw = read_event_files(spark, input_path, file_uri=file_uri, nested_only=nested_only, roots=roots)
+    classes in one scan and write them partitioned by class and hour.
+
+    nested_only, tagged, file_uri: as in `read_event_files`.
+    """
+    raw = read_event_files(spark, input_path, file_uri=file_uri, nested_only=nested_only, tagged=tagged, roots=roots)
     return conform_and_write(raw, output, quarantine=quarantine, mode=mode, roots=roots)
 
 

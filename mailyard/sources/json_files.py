@@ -20,7 +20,7 @@ from mailyard.sources.lines import raw_events
 
 
 def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: bool = False,
-                     recursive: bool = True, nested_only: bool = False,
+                     recursive: bool = True, nested_only: bool = False, tagged: bool = False,
                      file_uri: Callable[[Column], Column] | None = None,
                      max_files_per_trigger: int | None = None,
                      roots: Sequence[str] = uri.ROOT_FOLDERS) -> DataFrame:
@@ -29,6 +29,8 @@ def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: b
     recursive: also read files in subfolders of the class folders (for example replay/),
         which a flat folder read skips.
     nested_only: keep only files that sit in a subfolder below their class folder.
+    tagged: the files are collected from many small ones, which would each cost a listing and
+        a read of their own: every line starts with the path of the file it came from and a tab.
     file_uri: maps the file path as read to the URI recorded as source_uri (for example a
         mounted copy of an object store back to its bucket URI).
     roots: names of the folders that hold class folders, by which nested_only tells depth.
@@ -41,10 +43,12 @@ def read_event_files(spark: SparkSession, path: str | list[str], *, streaming: b
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.text(path)
-    source = F.col("_metadata.file_path")
+    line, source = F.col("value"), F.col("_metadata.file_path")
+    if tagged:
+        line, source = F.substr(line, F.instr(line, "\t") + F.lit(1)), F.substring_index(line, "\t", 1)
     if file_uri is not None:
         source = file_uri(source)
-    df = df.select(F.col("value").alias("line"), source.alias("source_uri"),
+    df = df.select(line.alias("line"), source.alias("source_uri"),
                    F.col("_metadata.file_modification_time").alias("arrived_at"))
     if nested_only:
         df = df.where(uri.is_nested(F.col("source_uri"), roots))

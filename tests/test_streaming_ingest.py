@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mailyard import etl
 from mailyard.sinks import files
 from mailyard.sources import lines
+from mailyard.sources.json_files import read_event_files
 from mailyard.streaming import analytics, ingest, runner, upserts
 from tests.rows import MAIL_EVENTS, event, rows_frame
 
@@ -87,6 +88,22 @@ def test_batch_stream_and_line_quarantine_agree_on_records(spark):
     assert {r.line: r.reason for r in lines.quarantine_lines(stored).collect()} == BAD
 
 
+def test_tagged_lines_are_read_as_the_lines_of_their_own_files(spark):
+    root = tempfile.mkdtemp(prefix="run-tagged-", dir="/tmp")
+    texts = [*GOOD, *BAD, '{"eventType":"Open",\t"open":{"tab":"before"}}', ""]
+    where = [f"s3a://b/landing/open/{'replay/' if n % 2 else ''}{n} +%.json" for n in range(len(texts))]
+    os.makedirs(f"{root}/landing")
+    with open(f"{root}/landing/all.txt", "w", encoding="utf-8", newline="") as out:
+        out.writelines(f"{path}\t{text}\n" for path, text in zip(where, texts, strict=True))
+    want = set(zip(where, texts, strict=True))
+    for nested in (False, True):
+        got = read_event_files(spark, f"{root}/landing", tagged=True, nested_only=nested)
+        assert {(r.source_uri, r.line) for r in got.collect()} == {w for w in want if not nested or "/replay/" in w[0]}
+    etl.run_batch(spark, f"{root}/landing", f"{root}/out", tagged=True)
+    assert {r.filename for r in files.read_conformed(spark, f"{root}/out").collect()} == {
+        where[n].removeprefix("s3a://b/") for n in (0, 1, len(texts) - 2)}
+
+
 def test_quarantined_rows_of_a_table_keep_their_payload(spark):
     row = event("Open", '{"link":"x"}', "m1", slot="click")
     kept = json.loads(etl.quarantined(rows_frame(spark, [row])).first().record)
