@@ -25,15 +25,16 @@ DEFAULT_TRIGGER = {"availableNow": True}
 def start_ingest(spark: SparkSession, input_path: str, output: str, checkpoint: str, *,
                  quarantine: str | None = None, file_uri: Callable[[Column], Column] | None = None,
                  trigger: Mapping[str, object] | None = None, max_files_per_trigger: int | None = None,
-                 extra_columns: Mapping[str, Column] | None = None) -> list[StreamingQuery]:
+                 tagged: bool = False, extra_columns: Mapping[str, Column] | None = None) -> list[StreamingQuery]:
     """Start the ingest query (and the quarantine query when a folder is given).
 
     trigger: keyword arguments of DataStreamWriter.trigger, availableNow by default; pass
         {"processingTime": "1 minute"} to run until stopped.
+    tagged, file_uri: as in `read_event_files`.
     extra_columns: constant columns to add to every conformed row (for example a run tag).
     """
     trig = dict(trigger or DEFAULT_TRIGGER)
-    raw = read_event_files(spark, input_path, streaming=True, file_uri=file_uri,
+    raw = read_event_files(spark, input_path, streaming=True, tagged=tagged, file_uri=file_uri,
                            max_files_per_trigger=max_files_per_trigger)
     conformed = files.with_hour_partitions(conform(readable(raw)))
     if extra_columns:

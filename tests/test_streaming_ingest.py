@@ -99,9 +99,11 @@ def test_tagged_lines_are_read_as_the_lines_of_their_own_files(spark):
     for nested in (False, True):
         got = read_event_files(spark, f"{root}/landing", tagged=True, nested_only=nested)
         assert {(r.source_uri, r.line) for r in got.collect()} == {w for w in want if not nested or "/replay/" in w[0]}
-    etl.run_batch(spark, f"{root}/landing", f"{root}/out", tagged=True)
-    assert {r.filename for r in files.read_conformed(spark, f"{root}/out").collect()} == {
-        where[n].removeprefix("s3a://b/") for n in (0, 1, len(texts) - 2)}
+    etl.run_batch(spark, f"{root}/landing", f"{root}/batch", tagged=True)
+    ingest.await_all(ingest.start_ingest(spark, f"{root}/landing", f"{root}/stream", f"{root}/ck", tagged=True))
+    for way in ("batch", "stream"):
+        assert {r.filename for r in files.read_conformed(spark, f"{root}/{way}").collect()} == {
+            where[n].removeprefix("s3a://b/") for n in (0, 1, len(texts) - 2)}
 
 
 def test_quarantined_rows_of_a_table_keep_their_payload(spark):
